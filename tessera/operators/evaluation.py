@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.logistic import log1p_exp, sigmoid
@@ -46,15 +46,42 @@ def _label_totals(examples: DataFrame) -> tuple[int, int, int]:
     return int(row["n"]), int(row["pos"]), int(row["neg"])
 
 
-def error_curve(examples: DataFrame, weights: DataFrame) -> DataFrame:
-    """``(version, n_test, errors)``: wrong signs per version; a zero margin is an error."""
+def error_curve(examples: DataFrame, weights: DataFrame, init: Column | None = None) -> DataFrame:
+    """``(version, n_test, errors)``: wrong signs per version; a zero margin is an error.
+
+    A feature a version does not store weighs ``init`` (0 by default). With an ``init``,
+    every example gets a base margin under the initial weights, and versions only add the
+    difference of the weights they store, so unscored pairs still need no grid.
+    """
     n_test, _, _ = _label_totals(examples)
-    correct = (
-        version_margins(examples, weights)
-        .filter(sign_prediction(F.col("margin")).cast("double") == F.col("y"))
-        .groupBy("version")
-        .agg(F.count(F.lit(1)).alias("_correct"))
-    )
+    if init is None:
+        correct = (
+            version_margins(examples, weights)
+            .filter(sign_prediction(F.col("margin")).cast("double") == F.col("y"))
+            .groupBy("version")
+            .agg(F.count(F.lit(1)).alias("_correct"))
+        )
+    else:
+        entries = sparse_entries(examples)
+        base = entries.groupBy("example_id", "y").agg(
+            F.coalesce(F.sum(F.col("x") * init), F.lit(0.0)).alias("base")
+        )
+        right = sign_prediction(F.col("base")).cast("double") == F.col("y")
+        base_correct = base.filter(right).count()
+        shifted = weights.select(
+            "version", "feature", (F.col("weight").cast("double") - init).alias("weight")
+        )
+        moved = version_margins(examples, shifted).join(base.select("example_id", "base"), "example_id")
+        now = sign_prediction(F.col("base") + F.col("margin")).cast("double") == F.col("y")
+        before = sign_prediction(F.col("base")).cast("double") == F.col("y")
+        correct = moved.groupBy("version").agg(
+            (F.lit(base_correct) + F.sum(now.cast("long") - before.cast("long"))).alias("_correct")
+        )
+        return versions(weights).join(correct, "version", "left").select(
+            "version",
+            F.lit(n_test).cast("bigint").alias("n_test"),
+            (F.lit(n_test) - F.coalesce(F.col("_correct"), F.lit(base_correct))).cast("bigint").alias("errors"),
+        )
     return versions(weights).join(correct, "version", "left").select(
         "version",
         F.lit(n_test).cast("bigint").alias("n_test"),

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.context import ship_package
+
 
 def feature_frequency(valid: DataFrame) -> DataFrame:
     """``(feature, n_examples, n_entries, n_positive)`` over distinct valid examples.
@@ -95,6 +97,7 @@ def approx_top_features(valid: DataFrame, phi: float = 0.01, tolerance: float =
     capacity = max(1000, int(np.ceil(occ / max(tolerance * n, 1.0))))
     undercount = occ / (capacity + 1)
     occurrences = valid.select(F.explode(F.array_distinct("index")).alias("feature"))
+    ship_package(valid.sparkSession)
     summary = occurrences.mapInPandas(
         lambda it: _misra_gries(it, capacity), "feature bigint, count bigint"
     )

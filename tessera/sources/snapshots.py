@@ -26,7 +26,7 @@ def write_versions(df: DataFrame, store: str, versions: list[int] | None = None)
     Returns the write id.
     """
     spark = df.sparkSession
-    write_id = uuid.uuid4().hex
+    write_id = f"w{uuid.uuid4().hex}"
     df.write.partitionBy("version").parquet(f"{store}/data/write={write_id}")
     if versions is None:
         versions = [r[0] for r in df.select("version").distinct().collect()]
@@ -69,3 +69,12 @@ def read_version(spark: SparkSession, store: str, version: int) -> DataFrame:
     if row is None:
         raise KeyError(f"version {version} is not committed in {store}")
     return spark.read.parquet(f"{store}/data/write={row['write_id']}/version={version}")
+
+
+def read_committed(spark: SparkSession, store: str, versions: list[int] | None = None) -> DataFrame:
+    """Rows of every committed version (or of ``versions``), with a ``version`` column."""
+    data = spark.read.option("basePath", f"{store}/data").parquet(f"{store}/data")
+    winners = commits(spark, store).select("version", F.col("write_id").alias("write"))
+    if versions is not None:
+        winners = winners.filter(F.col("version").isin(list(versions)))
+    return data.join(F.broadcast(winners), ["write", "version"], "left_semi").drop("write")
