@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.context import materialize, ship_package
+from tessera.operators.examples import sparse_entries
+from tessera.operators.model import full_batch_delta, scatter_update
 from tessera.sources import snapshots
 
 ROWS_PER_TASK = 20_000
@@ -113,6 +115,62 @@ def _slice(rows: DataFrame, model: DataFrame, init: Column | None, by: list[str]
     )
 
 
+def replay_chunk(rows: DataFrame, model: DataFrame, lr: float, init: Column | None) -> DataFrame:
+    """The model after replaying all steps of ``rows`` in one task, merged into ``model``."""
+    chunk = rows.select(F.lit(0).alias("_g"), "step", "y", "index", "value")
+    start = _slice(chunk, model, init, ["_g"])
+    updated = (
+        chunk.groupBy("_g")
+        .cogroup(start.groupBy("_g"))
+        .applyInPandas(_final_weights(lr), "feature bigint, weight double")
+    )
+    return model.join(updated, "feature", "left_anti").unionByName(updated)
+
+
+def distributed_step(
+    rows: DataFrame, model: DataFrame, lr: float, init: Column | None, key: str
+) -> DataFrame:
+    """The model after one step whose rows, keyed uniquely by ``key``, are too many for a task.
+
+    Scores every row on ``model`` and subtracts the summed update, all as Spark joins and
+    aggregations; the touched features are merged into ``model``.
+    """
+    entries = sparse_entries(
+        rows.select(F.col(key).alias("example_id"), F.col("y").alias("label"), "index", "value")
+    )
+    delta = full_batch_delta(entries, model, lr, init)
+    return scatter_update(model, delta, init)
+
+
+def row_budget_chunks(counts: dict[int, int], budget: int = ROWS_PER_TASK) -> list[tuple[int, int, bool]]:
+    """Cut steps, in order, into ``(first, last, replay)`` runs of at most ``budget`` rows.
+
+    A step with more rows than ``budget`` forms a run of its own with ``replay`` false: it
+    is applied as a distributed step instead of being replayed in one task.
+    """
+    runs: list[tuple[int, int, bool]] = []
+    first = total = None
+    last = None
+    for step in sorted(counts):
+        n = counts[step]
+        if n > budget:
+            if first is not None:
+                runs.append((first, last, True))
+                first = total = None
+            runs.append((step, step, False))
+            continue
+        if first is not None and total + n > budget:
+            runs.append((first, last, True))
+            first = total = None
+        if first is None:
+            first, total = step, 0
+        total += n
+        last = step
+    if first is not None:
+        runs.append((first, last, True))
+    return runs
+
+
 def chunk_bounds(first: int, last: int, every: Iterable[int], rows_per_step: int) -> list[int]:
     """Chunk ends after step ``first``: every step in ``every`` and enough more to bound rows."""
     span = max(1, ROWS_PER_TASK // max(1, rows_per_step))
@@ -149,16 +207,8 @@ def train_synchronous(
         model = spark.createDataFrame([], "feature bigint, weight double")
     previous = start_step
     for end in chunk_bounds(start_step, last_step, snapshot_steps, rows_per_step):
-        chunk = rows.filter((F.col("step") > previous) & (F.col("step") <= end)).select(
-            F.lit(0).alias("_g"), "step", "y", "index", "value"
-        )
-        start = _slice(chunk, model, init, ["_g"])
-        updated = (
-            chunk.groupBy("_g")
-            .cogroup(start.groupBy("_g"))
-            .applyInPandas(_final_weights(lr), "feature bigint, weight double")
-        )
-        merged = model.join(updated, "feature", "left_anti").unionByName(updated)
+        chunk = rows.filter((F.col("step") > previous) & (F.col("step") <= end))
+        merged = replay_chunk(chunk, model, lr, init)
         snapshots.write_version(merged, store, end)
         model = snapshots.read_version(spark, store, end)
         previous = end
