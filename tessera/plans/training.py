@@ -20,6 +20,7 @@ from tessera.operators import examples as ex
 from tessera.operators import schedule as sc
 from tessera.operators import sgd
 from tessera.sources import snapshots, textlog
+from tessera.plans.schedules import TRAIN_CTE
 from tessera.sources.tables import read_table
 
 
@@ -28,6 +29,23 @@ def normal_init(seed: int = 42) -> Column:
     return standard_normal(seed, F.col("feature"))
 
 
+def init_weights(spark: SparkSession, base: str, kind: str = "normal", seed: int = 42) -> DataFrame:
+    """``(feature, weight)``: the starting weight of every feature the training rows use.
+
+    Trainers never store an initial model: a feature without a row takes its initial value
+    when first read, a seeded standard normal (``kind="normal"``, the synchronous modes) or
+    0 (``kind="zeros"``, the asynchronous modes). The value is a pure function of the
+    feature id, so this job evaluates it on executors for the distinct features of the
+    training examples, the part of the model training can reach.
+    """
+    if kind not in ("normal", "zeros"):
+        raise ValueError(f"unknown initial weights: {kind}")
+    train = ex.training_rows(_split(spark, base))
+    features = train.select(F.explode("index").alias("feature")).distinct()
+    init = normal_init(seed) if kind == "normal" else F.lit(0.0)
+    return features.select("feature", init.alias("weight"))
+
+
 def _split(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
     validated = ex.validate_examples(read_table(spark, base, "examples"), NUM_FEATURES)
     if quarantine is not None:
@@ -322,3 +340,19 @@ def training_resume(
     )
     leftover.write.partitionBy("version").parquet(f"{folder}/snapshots/data/write=wpartial")
     return sync_sgd_training(spark, base, steps, every, test_rows, lr, seed, folder=folder, resume=True)
+
+
+def _md5_uniform_sql(tag: str, key: str, seed: int) -> str:
+    return (
+        f"((('0x' || substr(md5('{seed}:{tag}:' || CAST({key} AS VARCHAR)), 1, 8))::UBIGINT"
+        " + 0.5) / 4294967296.0)"
+    )
+
+
+INIT_WEIGHTS_SQL = f"""WITH {TRAIN_CTE},
+features AS (SELECT DISTINCT unnest(index) AS feature FROM train)
+SELECT feature,
+       sqrt(-2.0 * ln({_md5_uniform_sql("a", "feature", 42)}))
+       * cos(2.0 * pi() * {_md5_uniform_sql("b", "feature", 42)}) AS weight
+FROM features"""
+"""The seeded standard-normal starting weights: Box-Muller over two MD5-derived uniforms."""

@@ -108,3 +108,18 @@ def test_resume_matches_unbroken_run(spark, data_root):
     resumed = T.training_resume(spark, base, steps=60, every=20, stop_after=20).toPandas().sort_values("step")
     assert whole.step.tolist() == [20, 40, 60]
     assert whole.values.tolist() == resumed.values.tolist()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_init_weights_match_sql(spark, data_root, matches_sql, folder):
+    base = f"{data_root}/{folder}"
+    matches_sql(T.init_weights(spark, base), T.INIT_WEIGHTS_SQL, base, ["feature"])
+
+
+def test_init_weights_look_standard_normal(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    normal = T.init_weights(spark, base).toPandas()
+    zeros = T.init_weights(spark, base, kind="zeros").toPandas()
+    assert len(normal) == len(zeros) == normal["feature"].nunique() > 1000
+    assert (zeros["weight"] == 0.0).all()
+    assert abs(normal["weight"].mean()) < 0.1 and abs(normal["weight"].std() - 1.0) < 0.1
