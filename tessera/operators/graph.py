@@ -138,12 +138,14 @@ def pagerank(
     hubs = materialize(hot_keys(links, "src", 0.001), f"{work}/hubs")
     ranks = materialize(people.select("id", "out", F.lit(1.0 / n).alias("rank")), f"{work}/rank=0")
     for it in range(1, iterations + 1):
-        dangling = ranks.filter(F.col("out").isNull()).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+        # Rank held by people without outgoing relations, as a scalar subquery of this
+        # iteration's plan rather than a separate job read back by the driver.
+        dangling = ranks.filter(F.col("out").isNull()).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         sent = keyed_lookup(links, ranks.select("id", F.col("rank").alias("r")), "src", "id", hot=hubs)
         received = sent.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("r") * F.col("share")).alias("inflow"))
-        base = (1.0 - damping) / n + damping * dangling / n
+        base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dangling
         updated = ranks.select("id", "out").join(received, "id", "left").select(
-            "id", "out", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")
+            "id", "out", (base + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")
         )
         ranks = materialize(updated, f"{work}/rank={it}")
     return ranks.join(graph.select("id", "name", "role"), "id").select("id", "name", "role", "rank")
