@@ -3,19 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.llm import pieces
+from tessera.llm import exact_copies, mixture, pieces
+from tessera.sources.tables import read_table
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the one that stays of all that have the same text."""
+    return exact_copies.exact_copies(read_table(spark, folder, "documents"))
+
+
+def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix with rotating source weights takes from every document."""
+    mixed, totals = mixture.mix_sources(read_table(spark, folder, "documents"))
+    return mixed.join(totals, mixed.sources[0].eqNullSafe(totals.source)).select(
+        "doc_id", "size", "source_size", "target", "taken"
+    )
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded piece ids of every document."""
-    return pieces.encode_pieces(_table(spark, folder, "documents"))
+    return pieces.encode_pieces(read_table(spark, folder, "documents"))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether it is longer than a 4096-token context."""
-    return pieces.count_tokens(_table(spark, folder, "documents"), limit=4096)
+    return pieces.count_tokens(read_table(spark, folder, "documents"), limit=4096)
