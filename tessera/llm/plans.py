@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import exact_copies, mixture, pieces
+from tessera.llm import cover_tree, exact_copies, mixture, pieces
 from tessera.sources.tables import read_table
 
 
@@ -22,6 +22,12 @@ def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors closest to every twentieth one, by inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    return cover_tree.nearest_vectors(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded piece ids of every document."""
     return pieces.encode_pieces(read_table(spark, folder, "documents"))
