@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import cover_tree, exact_copies, mixture, pieces
+from tessera.llm import cover_tree, exact_copies, mixture, pieces, quality
 from tessera.sources.tables import read_table
 
 
@@ -22,6 +22,13 @@ def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under trusted text, and whether it is good enough."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    judged = quality.judge_quality(docs, labels)
+    return judged.select("doc_id", "lang", "perplexity", "perplexity_limit", "accepted")
+
+
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors closest to every twentieth one, by inner product."""
     vectors = read_table(spark, folder, "embeddings")
