@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import cover_tree, exact_copies, mixture, pieces, quality
+from tessera.llm import cover_tree, exact_copies, mixture, pieces, quality, seating_model
 from tessera.sources.tables import read_table
 
 
@@ -14,6 +14,11 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_copies.exact_copies(read_table(spark, folder, "documents"))
 
 
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of the others, against unigrams."""
+    return seating_model.score_texts(read_table(spark, folder, "documents"))
+
+
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix with rotating source weights takes from every document."""
     mixed, totals = mixture.mix_sources(read_table(spark, folder, "documents"))
