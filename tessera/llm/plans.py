@@ -5,10 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import cover_tree, exact_copies, mixture, pieces, quality, seating_model
+from tessera.llm import (
+    cover_tree,
+    exact_copies,
+    mixture,
+    near_copies,
+    pieces,
+    quality,
+    seating_model,
+)
 from tessera.sources.tables import read_table
 
 
+def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that share four fifths of their five-word runs."""
+    return near_copies.near_copies(read_table(spark, folder, "documents"), similarity=0.8)
+
+
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of all that have the same text."""
     return exact_copies.exact_copies(read_table(spark, folder, "documents"))
