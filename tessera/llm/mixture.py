@@ -18,7 +18,6 @@ from pyspark.sql.window import Window
 from tessera.context import materialize, run_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
-BUCKETS = 1024
 
 
 def capped_shares(
@@ -112,24 +111,24 @@ def mix_sources(
     documents have, by the weights that ``weigh`` gives them, none above ``copies`` times
     its own size. Words are runs of characters other than ASCII white space; null texts
     have none. Documents are taken whole, so a source misses its quota by at most half a
-    document.
+    document. Rows that repeat a doc_id are taken together.
 
-    Returns two tables: one row per input row with doc_id, sources, size and taken (words,
-    repeats counted), and one row per source with source_size and target. Reruns agree.
+    Returns two tables: one row per input row with ``doc`` (all its columns), sources, size
+    (words) and copies, and one row per source with source_size and target. Reruns agree.
     The driver gets one row per set of sources that occurs, and per source.
     """
-    work = run_dir(docs.sparkSession, "mixture")
+    spark = docs.sparkSession
     listed = F.array("source") if sources is None else F.array_sort(F.array_distinct(sources))
     count = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    sized = docs.select(
-        "doc_id",
+    dealt = docs.select(
+        F.struct("*").alias("doc"),
         listed.alias("sources"),
         count.alias("size"),
         F.xxhash64("doc_id", F.lit(seed)).alias("draw"),
     )
-    # xxHash values as signed 64-bit numbers: the top ten bits give a bucket from 0 to 1023
-    sized = sized.withColumn("bucket", F.shiftright("draw", 54) + BUCKETS // 2)
-    sized = materialize(sized, f"{work}/sized")
+    # draws are signed 64-bit numbers: the top ten bits give a bucket from -512 to 511
+    sized = dealt.select("sources", "size", "draw", F.shiftright("draw", 54).alias("bucket"))
+    sized = materialize(sized, f"{run_dir(spark, 'mixture')}/sized")
 
     patterns = {tuple(r.sources): r.size for r in sized.groupBy("sources").agg(F.sum("size").alias("size")).collect()}
     sizes: dict[str | None, int] = defaultdict(int)
@@ -139,39 +138,36 @@ def mix_sources(
     targets = capped_shares(sizes, weigh(list(sizes)), copies)
     drawn = route(patterns, {s: round(t) for s, t in targets.items()}, copies)
 
-    spark = docs.sparkSession
-    plan = [
-        (list(p), drawn[p] // size if size else 0, drawn[p] % size if size else 0)
-        for p, size in patterns.items()
-    ]
-    plan = spark.createDataFrame(plan, "sources array<string>, whole long, rest long")
-    by_draw = Window.partitionBy("sources").orderBy("bucket")
-    buckets = sized.groupBy("sources", "bucket").agg(F.sum("size").alias("in_bucket"))
-    buckets = buckets.withColumn("upto", F.sum("in_bucket").over(by_draw)).join(plan, _same("sources", buckets, plan)).select(
-        buckets.sources,
-        "bucket",
-        "whole",
-        (F.col("rest") - F.col("upto") + F.col("in_bucket")).alias("rest"),
-        "in_bucket",
-    )
-    buckets = materialize(buckets, f"{work}/buckets")
-    placed = sized.join(buckets, _same("sources", sized, buckets) & (sized.bucket == buckets.bucket)).select(
-        "doc_id", sized.sources, "size", "draw", "whole", "rest", "in_bucket"
+    plan = {p: divmod(drawn[p], size) if size else (0, 0) for p, size in patterns.items()}
+    bars = _draw_bars(sized, {p: rest for p, (_, rest) in plan.items() if rest})
+    chosen = spark.createDataFrame(
+        [(list(p), whole, bars.get(p)) for p, (whole, _) in plan.items()],
+        "pattern array<string>, whole int, bar long",
     )
-    # only the bucket in which a source's remainder ends needs its documents in order
-    partly = (F.col("rest") > 0) & (F.col("rest") < F.col("in_bucket"))
-    in_order = Window.partitionBy("sources").orderBy("draw", "doc_id", "size")
-    before = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    ordered = placed.where(partly).withColumn("before", F.coalesce(before, F.lit(0)))
-    cut = ordered.withColumn("extra", F.col("before") + F.col("size") / 2 <= F.col("rest")).drop("before")
-    mixed = placed.where(~partly).withColumn("extra", F.col("rest") > 0).unionByName(cut)
-    taken = F.col("size") * (F.col("whole") + F.col("extra").cast("long"))
+    extra = F.coalesce(F.col("draw") < F.col("bar"), F.lit(False)).cast("int")
+    mixed = dealt.join(chosen, dealt.sources == chosen.pattern)
     totals = spark.createDataFrame(
         [(s, sizes[s], float(targets[s])) for s in sizes],
         "source string, source_size long, target double",
     )
-    return mixed.select("doc_id", "sources", "size", taken.alias("taken")), totals
+    return mixed.select("doc", "sources", "size", (F.col("whole") + extra).alias("copies")), totals
 
 
-def _same(column: str, left: DataFrame, right: DataFrame) -> Column:
-    return left[column] == right[column]
+def _draw_bars(sized: DataFrame, rests: dict[tuple, int]) -> dict[tuple, int]:
+    """For each pattern, the draw below which its documents hold about ``rests`` words.
+
+    Sums per bucket of draws show in which bucket the rest ends; only that bucket's
+    documents are put in order.
+    """
+    rest = sized.sparkSession.createDataFrame([(list(p), n) for p, n in rests.items()], "sources array<string>, rest long")
+    by_bucket = Window.partitionBy("sources").orderBy("bucket")
+    buckets = sized.groupBy("sources", "bucket").agg(F.sum("size").alias("n"))
+    buckets = buckets.withColumn("before", F.sum("n").over(by_bucket) - F.col("n")).join(rest, "sources")
+    last = buckets.where("before < rest and rest <= before + n").drop("n")
+    in_order = Window.partitionBy("sources").orderBy("draw")
+    upto = F.col("before") + F.sum("size").over(in_order)
+    ordered = sized.join(last, ["sources", "bucket"]).withColumn("taken", upto - F.col("size") / 2 <= F.col("rest"))
+    bars = ordered.groupBy("sources").agg(
+        F.max(F.when(F.col("taken"), F.col("draw") + 1)).alias("bar"), F.min("draw").alias("first")
+    )
+    return {tuple(r.sources): r.first if r.bar is None else r.bar for r in bars.collect()}

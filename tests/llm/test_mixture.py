@@ -38,6 +38,7 @@ def test_flow_costs_no_more_than_any_other_plan():
 def test_sources_come_near_their_targets(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet")
     mixed, totals = mix_sources(docs)
+    mixed = mixed.select("doc.doc_id", "sources", "size", (F.col("copies") * F.col("size")).alias("taken"))
     rows, targets = mixed.collect(), {r.source: r for r in totals.collect()}
     texts = {r.doc_id: r.text or "" for r in docs.select("doc_id", "text").collect()}
     taken, longest = defaultdict(int), defaultdict(int)
@@ -49,19 +50,19 @@ def test_sources_come_near_their_targets(spark, medium):
         longest[r.sources[0]] = max(longest[r.sources[0]], r.size)
     for source, r in targets.items():
         assert abs(taken[source] - r.target) <= longest[source] / 2 + 1
-    again = mix_sources(docs.repartition(5))[0].collect()
-    assert sorted(map(tuple, again), key=str) == sorted(map(tuple, rows), key=str)
+    again = mix_sources(docs.repartition(5))[0].select("doc.doc_id", "copies").collect()
+    assert {(r.doc_id, r.copies) for r in again if r.copies} == {(r.doc_id, r.taken // r.size) for r in rows if r.taken}
 
 
 def test_overlapping_missing_and_empty_sources(spark):
     rows = [(i, "w " * (1 + i % 5), ["a", "b"] if i % 2 else ["b"]) for i in range(400)]
     rows += [(None, None, ["c"]), (1, "w", ["a", "b"]), (7, "", ["b"])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, tags array<string>")
-    docs = docs.withColumn("size", F.lit("clash"))
+    docs = docs.withColumn("size", F.lit("clash")).withColumn("sources", F.lit(1))
     mixed, totals = mix_sources(docs, F.col("tags"), lambda names: {n: 1.0 for n in names})
     want = sum(r.target for r in totals.collect())
     assert mixed.count() == len(rows)
-    assert mixed.agg(F.sum("taken")).first()[0] == pytest.approx(want, abs=8)
+    assert mixed.agg(F.sum(F.col("copies") * F.col("size"))).first()[0] == pytest.approx(want, abs=8)
     none, totals = mix_sources(docs.where("false"), F.col("tags"))
     assert none.count() == 0 and totals.count() == 0
 
