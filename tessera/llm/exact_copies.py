@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tessera.context import materialize, run_dir
 
@@ -117,3 +118,13 @@ def exact_copies(
         (F.col("row") == F.col("keep.row")).alias("kept"),
         "text_sha256",
     )
+
+
+def drop_exact_copies(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` without the rows that :func:`exact_copies` doesn't keep, all columns as they are."""
+    kept = exact_copies(docs, **options).where("kept").select("doc_id", "text_sha256")
+    held = docs.select(F.struct("*").alias("doc"), "doc_id", F.sha2(normalized_text(), 256).alias("sha"))
+    same = held.doc_id.eqNullSafe(kept.doc_id) & (held.sha == kept.text_sha256)
+    # rows that repeat both id and text all match; one of them is enough
+    place = F.row_number().over(Window.partitionBy(held.doc_id, "sha").orderBy(F.lit(0)))
+    return held.join(kept, same).withColumn("place", place).where("place = 1").select("doc.*")

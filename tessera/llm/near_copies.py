@@ -228,3 +228,12 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, recall: float = 0.9995
     named = texts.join(heads, "component").select("text_key", "class_id", "copies", F.coalesce("links", F.lit(0)).alias("links"))
     named = materialize(named, f"{work}/named")
     return signed.select("doc_id", "text_key").join(named, "text_key").select("doc_id", "class_id", "copies", "links")
+
+
+def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with one document of each class, the one with the smallest doc_id.
+
+    Rows without doc_id stay. All columns are returned as they are.
+    """
+    copies = near_copies(docs, **options).where("doc_id <> class_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)

@@ -13,13 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.context import materialize, run_dir, ship_package
 
-LETTERS = 48
+LETTERS = 40
 ORDER = 4
 REPEAT = "\0"
 #: Characters of average text that are added to each text, so that short ones judge mildly.
@@ -138,14 +138,14 @@ def train_models(
         found = counted.where(F.col("lang") == lang).select("code", "n").toPandas()
         counts = np.zeros(LETTERS**ORDER, np.int64)
         counts[found["code"].to_numpy(np.int64)] = found["n"]
-        bits = -np.log2(kneser_ney(counts.reshape([LETTERS] * ORDER))).ravel().astype(np.float32)
-        models[lang] = LanguageModel(table, bits, float(counts @ bits / max(1, counts.sum())))
+        bits = -np.log2(kneser_ney(counts.reshape([LETTERS] * ORDER))).ravel().astype(np.float16)
+        models[lang] = LanguageModel(table, bits, float(counts @ bits.astype(np.float64) / max(1, counts.sum())))
     return models
 
 
-def perplexity(docs: DataFrame, models: dict[str, LanguageModel]) -> Column:
-    """Perplexity per character of the columns ``text`` and ``lang`` of ``docs``."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+def perplexity(spark: SparkSession, models: dict[str, LanguageModel]) -> Column:
+    """Perplexity per character of the columns ``text`` and ``lang``."""
+    shared = spark.sparkContext.broadcast(models)
 
     @F.pandas_udf("double")
     def score(langs: pd.Series, texts: pd.Series) -> pd.Series:
@@ -168,9 +168,10 @@ def judge_quality(
     """
     work = run_dir(docs.sparkSession, "quality-limits")
     models = train_models(docs, labels, **training)
+    score = perplexity(docs.sparkSession, models)
     docs = docs.drop("perplexity", "perplexity_limit", "accepted")
     group = F.when(F.col("lang").isin(list(models)), F.col("lang")).otherwise(REST)
-    scores = materialize(docs.select("doc_id", group.alias("model"), perplexity(docs, models).alias("p")), f"{work}/scores")
+    scores = materialize(docs.select("doc_id", group.alias("model"), score.alias("p")), f"{work}/scores")
     held = labels.where((F.col("quality") == 1) & (F.xxhash64("doc_id") % 2 != 0)).select("doc_id").distinct()
     trusted = scores.join(held, "doc_id", "left_semi")
     top = F.percentile_approx("p", quantile, 10_000) * margin
@@ -181,6 +182,6 @@ def judge_quality(
     for lang in models:
         if lang in limits:
             limit = F.when(group == lang, F.lit(limits[lang])).otherwise(limit)
-    return docs.withColumns({"perplexity": perplexity(docs, models), "perplexity_limit": limit}).withColumn(
+    return docs.withColumns({"perplexity": score, "perplexity_limit": limit}).withColumn(
         "accepted", F.col("perplexity") <= F.col("perplexity_limit")
     )
