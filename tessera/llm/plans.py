@@ -13,6 +13,7 @@ from tessera.llm import (
     pieces,
     quality,
     seating_model,
+    surrogates,
 )
 from tessera.sources.tables import read_table
 
@@ -59,6 +60,11 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.encode_pieces(read_table(spark, folder, "documents"))
 
 
+def document_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal data and secrets replaced by consistent surrogates."""
+    return surrogates.replace_private_data(read_table(spark, folder, "documents"))
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether it is longer than a 4096-token context."""
     return pieces.count_tokens(read_table(spark, folder, "documents"), limit=4096)
