@@ -37,17 +37,22 @@ def example_status(num_features: int = NUM_FEATURES) -> F.Column:
 
 
 def validate_examples(examples: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
-    """Distinct examples with a ``status`` column; see ``STATUS_ORDER``."""
-    return dedupe_examples(examples).withColumn("status", example_status(num_features))
+    """Distinct examples with a ``status`` column; see ``STATUS_ORDER``.
+
+    The status is worked out in the scan: copies of an id have the same one, and a caller
+    that needs no lists then shuffles none.
+    """
+    return dedupe_examples(examples.withColumn("status", example_status(num_features)))
 
 
 def valid_examples(examples: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
-    """Distinct examples whose status is 'ok', without the status column."""
-    return (
-        validate_examples(examples, num_features)
-        .filter(F.col("status") == STATUS_OK)
-        .drop("status")
-    )
+    """Distinct examples whose status is 'ok'."""
+    return dedupe_examples(usable_rows(examples, num_features))
+
+
+def usable_rows(examples: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """Delivered rows whose status is 'ok', copies included."""
+    return examples.filter(example_status(num_features) == STATUS_OK)
 
 
 def quarantine_examples(validated: DataFrame, path: str) -> None:

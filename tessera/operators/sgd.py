@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tessera.context import materialize, ship_package
 from tessera.operators.examples import sparse_entries
-from tessera.operators.model import full_batch_delta, scatter_update
+from tessera.operators.model import full_batch_delta
 from tessera.sources import snapshots
 
 ROWS_PER_TASK = 20_000
@@ -41,12 +41,15 @@ def residuals(y: np.ndarray, margin: np.ndarray) -> np.ndarray:
     return np.where(z >= 0, -y * e / (1.0 + e), -y / (1.0 + e))
 
 
-def replay_steps(rows: pd.DataFrame, start: pd.DataFrame, lr: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def replay_steps(
+    rows: pd.DataFrame, start: pd.DataFrame, lr: float, touched: list | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Apply the steps of ``rows`` in order to the weights ``start``.
 
     ``rows`` has ``step``, ``y``, ``index`` and ``value``; all rows of one step are scored on
     the same weights. ``start`` has ``feature`` and ``weight`` for every feature the rows
-    use. Returns the features, their starting weights and their final weights.
+    use. Returns the features, their starting weights and their final weights. ``touched``
+    collects (step, features, weights) after each step for the features it changed.
     """
     features = start["feature"].to_numpy(dtype=np.int64)
     order = np.argsort(features, kind="stable")
@@ -76,13 +79,16 @@ def replay_steps(rows: pd.DataFrame, start: pd.DataFrame, lr: float) -> tuple[np
         margin = np.bincount(owner, weights=w[idx] * x, minlength=b - a)
         r = residuals(y[a:b], margin)
         np.subtract.at(w, idx, lr * r[owner] * x)
+        if touched is not None:
+            changed = np.unique(idx)
+            touched.append((steps[a], features[changed], w[changed]))
     return features, w0, w
 
 
 def _final_weights(lr: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     def run(rows: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
         features, _, w = replay_steps(rows, start, lr)
-        return pd.DataFrame({"feature": features, "weight": w})
+        return pd.DataFrame({"feature": features, "new": w})
 
     return run
 
@@ -115,6 +121,25 @@ def _slice(rows: DataFrame, model: DataFrame, init: Column | None, by: list[str]
     )
 
 
+def replay_touched(rows: DataFrame, model: DataFrame, lr: float, init: Column | None) -> DataFrame:
+    """``(step, feature, weight)``: the features each step of ``rows`` changed, after it.
+
+    One task replays all steps, since each needs the weights of the one before; callers
+    bound the number of rows.
+    """
+    chunk = rows.select(F.lit(0).alias("_g"), "step", "y", "index", "value")
+    start = _slice(chunk, model, init, ["_g"])
+
+    def run(rows: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
+        touched: list = []
+        replay_steps(rows, start, lr, touched)
+        frames = [pd.DataFrame({"step": s, "feature": f, "weight": w}) for s, f, w in touched]
+        return pd.concat(frames) if frames else pd.DataFrame({"step": [], "feature": [], "weight": []})
+
+    grouped = chunk.groupBy("_g").cogroup(start.groupBy("_g"))
+    return grouped.applyInPandas(run, "step bigint, feature bigint, weight double")
+
+
 def replay_chunk(rows: DataFrame, model: DataFrame, lr: float, init: Column | None) -> DataFrame:
     """The model after replaying all steps of ``rows`` in one task, merged into ``model``."""
     chunk = rows.select(F.lit(0).alias("_g"), "step", "y", "index", "value")
@@ -122,24 +147,35 @@ def replay_chunk(rows: DataFrame, model: DataFrame, lr: float, init: Column | No
     updated = (
         chunk.groupBy("_g")
         .cogroup(start.groupBy("_g"))
-        .applyInPandas(_final_weights(lr), "feature bigint, weight double")
+        .applyInPandas(_final_weights(lr), "feature bigint, new double")
     )
-    return model.join(updated, "feature", "left_anti").unionByName(updated)
+    return model.join(updated, "feature", "full").select("feature", F.coalesce("new", "weight").alias("weight"))
 
 
-def distributed_step(
+def distributed_update(
     rows: DataFrame, model: DataFrame, lr: float, init: Column | None, key: str
 ) -> DataFrame:
-    """The model after one step whose rows, keyed uniquely by ``key``, are too many for a task.
+    """``(feature, weight)`` of the features that one step over ``rows`` changes, after it.
 
-    Scores every row on ``model`` and subtracts the summed update, all as Spark joins and
-    aggregations; the touched features are merged into ``model``.
+    Scores every row, keyed uniquely by ``key``, on ``model`` and subtracts the summed
+    update, all as Spark joins and aggregations.
     """
     entries = sparse_entries(
         rows.select(F.col(key).alias("example_id"), F.col("y").alias("label"), "index", "value")
     )
     delta = full_batch_delta(entries, model, lr, init)
-    return scatter_update(model, delta, init)
+    default = F.lit(0.0) if init is None else init
+    return delta.join(model, "feature", "left").select(
+        "feature", (F.coalesce("weight", default) - F.col("delta")).alias("weight")
+    )
+
+
+def distributed_step(
+    rows: DataFrame, model: DataFrame, lr: float, init: Column | None, key: str
+) -> DataFrame:
+    """The whole model after one step whose rows are too many for a task."""
+    changed = distributed_update(rows, model, lr, init, key).withColumnRenamed("weight", "new")
+    return model.join(changed, "feature", "full").select("feature", F.coalesce("new", "weight").alias("weight"))
 
 
 def row_budget_chunks(counts: dict[int, int], budget: int = ROWS_PER_TASK) -> list[tuple[int, int, bool]]:
@@ -208,7 +244,11 @@ def train_synchronous(
     previous = start_step
     for end in chunk_bounds(start_step, last_step, snapshot_steps, rows_per_step):
         chunk = rows.filter((F.col("step") > previous) & (F.col("step") <= end))
-        merged = replay_chunk(chunk, model, lr, init)
+        if rows_per_step > ROWS_PER_TASK:
+            keyed = chunk.withColumn("_row", F.monotonically_increasing_id())
+            merged = distributed_step(keyed, model, lr, init, "_row")
+        else:
+            merged = replay_chunk(chunk, model, lr, init)
         snapshots.write_version(merged, store, end)
         model = snapshots.read_version(spark, store, end)
         previous = end

@@ -20,7 +20,7 @@ from tessera.sources.tables import read_table
 
 
 def _holdout(spark: SparkSession, base: str) -> DataFrame:
-    return ex.holdout_rows(load_split(spark, base))
+    return load_split(spark, base, "holdout")
 
 
 def _weights(spark: SparkSession, base: str) -> DataFrame:

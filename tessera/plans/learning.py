@@ -20,9 +20,16 @@ def load_valid(spark: SparkSession, base: str) -> DataFrame:
     return ex.valid_examples(read_table(spark, base, "examples"))
 
 
-def load_split(spark: SparkSession, base: str) -> DataFrame:
-    """Valid examples with their ``split`` and ``shard``."""
-    return ex.shard_split(load_valid(spark, base), read_table(spark, base, "file_shards"))
+def load_split(spark: SparkSession, base: str, split: str | None = None) -> DataFrame:
+    """Valid examples with their ``split`` and ``shard``; only those of ``split`` if given.
+
+    Rows of other splits are left out in the scan, before copies are dropped.
+    """
+    files = read_table(spark, base, "file_shards")
+    if split is not None:
+        files = files.filter(F.col("split") == split)
+    rows = ex.usable_rows(read_table(spark, base, "examples"), NUM_FEATURES)
+    return ex.dedupe_examples(ex.shard_split(rows, files))
 
 
 def load_model(spark: SparkSession, base: str, version: int | None = None) -> DataFrame:
@@ -79,7 +86,7 @@ def example_gradient(
 
 
 def _training_delta(spark: SparkSession, base: str, version: int | None, lr: float) -> DataFrame:
-    entries = ex.sparse_entries(ex.training_rows(load_split(spark, base)))
+    entries = ex.sparse_entries(load_split(spark, base, "train"))
     return md.full_batch_delta(entries, load_model(spark, base, version), lr)
 
 
@@ -106,7 +113,7 @@ def active_norm(spark: SparkSession, base: str, version: int | None = None) -> D
 
 def predict_holdout(spark: SparkSession, base: str, version: int | None = None) -> DataFrame:
     """Sign predictions of one snapshot on every holdout example."""
-    holdout = ex.holdout_rows(load_split(spark, base))
+    holdout = load_split(spark, base, "holdout")
     margins = md.example_margins(ex.sparse_entries(holdout), load_model(spark, base, version))
     return md.predictions(holdout, margins).select(
         "example_id", "label", "margin", "prediction", "correct"
@@ -120,24 +127,17 @@ def error_count(spark: SparkSession, base: str, version: int | None = None) -> D
 
 def one_step_holdout_errors(spark: SparkSession, base: str, lr: float = 0.1) -> DataFrame:
     """Holdout errors after one full-batch step from zero weights over all training rows."""
-    split = load_split(spark, base)
-    train = ex.sparse_entries(ex.training_rows(split))
+    folder = run_dir(spark, "one_step_holdout_errors")
+    train, holdout = load_split(spark, base, "train"), load_split(spark, base, "holdout")
     empty_model = spark.createDataFrame([], "feature bigint, weight double")
-    model = md.scatter_update(empty_model, md.full_batch_delta(train, empty_model, lr))
-    holdout = ex.holdout_rows(split)
+    delta = md.full_batch_delta(ex.sparse_entries(train), empty_model, lr)
+    model = materialize(md.scatter_update(empty_model, delta), f"{folder}/model")
     margins = md.example_margins(ex.sparse_entries(holdout), model)
-    scored = md.predictions(holdout, margins)
-    tagged = (
-        ex.training_rows(split)
-        .select(F.lit("train").alias("tag"), F.lit(True).alias("correct"))
-        .unionByName(model.select(F.lit("weight").alias("tag"), F.lit(True).alias("correct")))
-        .unionByName(scored.select(F.lit("test").alias("tag"), "correct"))
-    )
-    return tagged.agg(
-        F.count_if(F.col("tag") == "train").alias("n_train"),
-        F.count_if(F.col("tag") == "test").alias("n_test"),
-        F.count_if(F.col("tag") == "weight").alias("n_weights"),
-        F.count_if((F.col("tag") == "test") & ~F.col("correct")).alias("errors"),
+    right = md.sign_prediction(F.col("margin")).cast("double") == F.col("y")
+    scored = margins.agg(F.count("*").alias("n_test"), F.count_if(~right).alias("errors"))
+    counted = train.agg(F.count("*").alias("n_train"))
+    return counted.join(model.agg(F.count("*").alias("n_weights"))).join(scored).select(
+        "n_train", "n_test", "n_weights", "errors"
     )
 
 
@@ -150,7 +150,7 @@ def full_batch_descent(
     the plan of step k does not carry the lineage of steps 1 to k-1.
     """
     folder = work or run_dir(spark, "full_batch_descent")
-    train = ex.sparse_entries(ex.training_rows(load_split(spark, base)))
+    train = ex.sparse_entries(load_split(spark, base, "train"))
     train = materialize(train, f"{folder}/entries")
     features = train.filter(F.col("feature").isNotNull()).select("feature").distinct()
     model = materialize(features.withColumn("weight", F.lit(0.0)), f"{folder}/step=0")

@@ -11,7 +11,7 @@ from tessera.plans.learning import VALID_EXAMPLES_CTE, load_split
 
 
 def load_train(spark: SparkSession, base: str) -> DataFrame:
-    return ex.training_rows(load_split(spark, base))
+    return load_split(spark, base, "train")
 
 
 def epoch_schedule(spark: SparkSession, base: str, n_draws: int = 20_000) -> DataFrame:

@@ -41,4 +41,4 @@ def stream_sgd_training(
         spark, stream_source(base, "examples"), read_table(spark, base, "file_shards"), folder, lr
     )
     query.awaitTermination()
-    return stream_training.finish(spark, folder, lr)
+    return stream_training.finish(spark, folder)

@@ -4,25 +4,22 @@ The model takes one full-batch step per UTC calendar hour of arrivals, in time o
 examples of an hour are scored on the weights after the previous hour, and their summed
 update is subtracted. An example delivered twice is used only the first time.
 
-Each micro-batch stages its new training rows, applies every hour that is complete (all
-hours before the latest one seen; the input arrives in time order) and commits the model
-as version ``batch_id`` together with the last hour it covers. A replayed micro-batch
-starts again from version ``batch_id - 1`` and rewrites only its own version, and a
-restart continues from the last committed version. ``finish`` applies the hours still
-open when the input ends.
-
-Rows that arrive for an hour already applied break that order; they are kept in a
-``late`` table instead of being applied out of order.
-
-Runs of small hours are replayed in one task; an hour with more rows than a task should
-hold is applied as a distributed step.
+Each micro-batch stages its new training rows by hour. It then applies its earliest hour
+and every later one again, starting from the model before them, so a row that is read late
+still takes part in its own hour. Each hour is committed as one model version that holds
+the features it touched; the model at an hour has every feature's newest weight up to it.
+The result depends neither on the order in which rows are read nor on their files, and a
+replayed micro-batch writes the same versions again.
+
+Hours of few rows are replayed together in one task, up to a bounded number of rows; an
+hour with more rows is applied as a distributed step.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera import NUM_FEATURES
@@ -31,111 +28,70 @@ from tessera.operators import examples as ex
 from tessera.operators import sgd
 from tessera.sources import snapshots
 
-PROGRESS_SCHEMA = "version bigint, last_hour bigint"
-"""Commit records: a model version and the last hour (hours since 1970, UTC) it covers."""
 
+def model_at_hour(spark: SparkSession, folder: str, hour: int | None = None) -> DataFrame:
+    """``(feature, weight)`` after ``hour`` (hours since 1970, UTC), or after the last one."""
+    versions = snapshots.committed_versions(spark, f"{folder}/model")
+    versions = [v for v in versions if hour is None or v <= hour]
+    if not versions:
+        return spark.createDataFrame([], "feature bigint, weight double")
+    stored = snapshots.read_committed(spark, f"{folder}/model", versions)
+    return stored.groupBy("feature").agg(F.max_by("weight", "version").alias("weight"))
+
+
+def _apply_from(spark: SparkSession, folder: str, first: int, lr: float) -> None:
+    """Apply hour ``first`` and all later ones; commit one version per hour."""
+    scratch = f"{folder}/work/{uuid.uuid4().hex}"
+    staged = spark.read.parquet(f"{folder}/pending").filter(F.col("hour") >= first)
+    rows = staged.select(F.col("hour").cast("bigint").alias("step"), "example_id", "y", "index", "value")
+    counts = {int(r["step"]): int(r["n"]) for r in rows.groupBy("step").agg(F.count("*").alias("n")).collect()}
+    model = materialize(model_at_hour(spark, folder, first - 1), f"{scratch}/before")
+    for start, end, replay in sgd.row_budget_chunks(counts):
+        part = rows.filter((F.col("step") >= start) & (F.col("step") <= end))
+        if replay:
+            touched = sgd.replay_touched(part, model, lr, None)
+        else:
+            touched = sgd.distributed_update(part, model, lr, None, "example_id").withColumn("step", F.lit(start))
+        touched = materialize(touched, f"{scratch}/touched-{end}")
+        hours = [h for h in counts if start <= h <= end]
+        snapshots.write_versions(touched.withColumnRenamed("step", "version"), f"{folder}/model", hours)
+        newest = touched.groupBy("feature").agg(F.max_by("weight", "step").alias("new"))
+        merged = model.join(newest, "feature", "full").select("feature", F.coalesce("new", "weight").alias("weight"))
+        model = materialize(merged, f"{scratch}/through-{end}")
 
-def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+
+def _staged_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
     try:
-        reader = spark.read.schema(schema) if schema else spark.read
-        return reader.json(path) if schema else reader.parquet(path)
+        return spark.read.parquet(f"{folder}/pending").filter(F.col("batch_id") < batch_id)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
 
 
-def _state(spark: SparkSession, folder: str, before: int | None):
-    """(version, last_hour, model) of the newest committed state older than ``before``."""
-    progress = _read_or_none(spark, f"{folder}/progress", PROGRESS_SCHEMA)
-    empty = spark.createDataFrame([], "feature bigint, weight double")
-    if progress is None:
-        return None, None, empty
-    if before is not None:
-        progress = progress.filter(F.col("version") < before)
-    row = progress.orderBy(F.col("version").desc()).first()
-    if row is None:
-        return None, None, empty
-    return row["version"], row["last_hour"], snapshots.read_version(spark, f"{folder}/model", row["version"])
-
-
-def _apply_hours(rows: DataFrame, model: DataFrame, lr: float, scratch: str) -> DataFrame:
-    """Apply the hour steps of ``rows (step, example_id, y, index, value)`` in order.
-
-    ``rows`` must be stored (not recomputed per run); each run's model is written under
-    ``scratch`` so that the next run's plan starts from files.
-    """
-    per_step = rows.groupBy("step").agg(F.count(F.lit(1)).alias("n")).collect()
-    counts = {int(r["step"]): int(r["n"]) for r in per_step}
-    for first, last, replay in sgd.row_budget_chunks(counts):
-        part = rows.filter((F.col("step") >= first) & (F.col("step") <= last))
-        if replay:
-            model = sgd.replay_chunk(part, model, lr, None)
-        else:
-            model = sgd.distributed_step(part, model, lr, None, "example_id")
-        model = materialize(model, f"{scratch}/through_step={last}")
-    return model
-
-
-def _commit(model: DataFrame, folder: str, version: int, last_hour) -> None:
-    spark = model.sparkSession
-    snapshots.write_version(model, f"{folder}/model", version)
-    spark.createDataFrame([(version, last_hour)], PROGRESS_SCHEMA).coalesce(1).write.mode("append").json(
-        f"{folder}/progress"
-    )
-
-
-def _advance(spark: SparkSession, folder: str, version: int, lr: float, through_end: bool) -> None:
-    """Apply the complete hours not yet in the model and commit the result as ``version``."""
-    _, last_hour, model = _state(spark, folder, version)
-    pending = spark.read.parquet(f"{folder}/pending")
-    if not through_end:
-        pending = pending.filter(F.col("batch_id") <= version)
-    latest = pending.agg(F.max("hour")).first()[0]
-    todo = pending if last_hour is None else pending.filter(F.col("hour") > F.lit(last_hour))
-    if not through_end:
-        todo = todo.filter(F.col("hour") < F.lit(latest))
-    hours = todo.select("hour").distinct()
-    ranked = hours.withColumn("step", F.dense_rank().over(Window.orderBy("hour")).cast("bigint"))
-    newest = todo.agg(F.max("hour")).first()[0]
-    if newest is not None:
-        scratch = f"{folder}/work/version={version}/{uuid.uuid4().hex}"
-        rows = materialize(
-            todo.join(F.broadcast(ranked), "hour").select("step", "example_id", "y", "index", "value"),
-            f"{scratch}/rows",
-        )
-        model = _apply_hours(rows, model, lr, scratch)
-    _commit(model, folder, version, newest if newest is not None else last_hour)
-
-
 def stage_batch(batch: DataFrame, batch_id: int, file_shards: DataFrame, folder: str, lr: float) -> None:
-    """Stage the new training rows of one micro-batch and apply the complete hours."""
+    """Stage the new training rows of one micro-batch and renew the versions they change."""
     spark = batch.sparkSession
-    valid = ex.valid_examples(batch, NUM_FEATURES)
-    train = ex.training_rows(ex.shard_split(valid, file_shards)).select(
+    assigned = ex.shard_split(ex.usable_rows(batch, NUM_FEATURES), file_shards)
+    train = ex.dedupe_examples(ex.training_rows(assigned)).select(
         "example_id",
         F.floor(F.unix_seconds(F.col("arrived_at")) / 3600).cast("bigint").alias("hour"),
         F.col("label").cast("double").alias("y"),
         "index",
         "value",
     )
-    earlier = _read_or_none(spark, f"{folder}/pending")
+    earlier = _staged_before(spark, folder, batch_id)
     if earlier is not None:
-        seen = earlier.filter(F.col("batch_id") < batch_id).select("example_id")
-        train = train.join(seen, "example_id", "left_anti")
-    _, last_hour, _ = _state(spark, folder, batch_id)
-    if last_hour is None:
-        on_time = train
-        late = train.limit(0)
-    else:
-        on_time = train.filter(F.col("hour") > F.lit(last_hour))
-        late = train.filter(F.col("hour") <= F.lit(last_hour))
-    late.write.mode("overwrite").parquet(f"{folder}/late/batch_id={batch_id}")
-    on_time.write.mode("overwrite").parquet(f"{folder}/pending/batch_id={batch_id}")
-    _advance(spark, folder, batch_id, lr, through_end=False)
-
-
-def start(spark: SparkSession, source: str, file_shards: DataFrame, folder: str, lr: float = 0.1, files_per_trigger: int = 1):
+        # copies of an example arrive in the same hour, so only equal hours are compared
+        train = train.join(earlier.select("example_id", "hour"), ["example_id", "hour"], "left_anti")
+    train.write.mode("overwrite").partitionBy("hour").parquet(f"{folder}/pending/batch_id={batch_id}")
+    new = _staged_before(spark, folder, batch_id + 1)
+    first = new and new.filter(F.col("batch_id") == batch_id).agg(F.min("hour")).first()[0]
+    if first is not None:
+        _apply_from(spark, folder, int(first), lr)
+
+
+def start(spark: SparkSession, source: str, file_shards: DataFrame, folder: str, lr: float = 0.1, files_per_trigger: int = 1000):
     """Start the training stream over the example files at ``source`` (a folder or glob)."""
     ship_package(spark)
     schema = "example_id bigint, source_file string, record_no bigint, arrived_at timestamp, label bigint, index array<bigint>, value array<float>"
@@ -148,9 +104,6 @@ def start(spark: SparkSession, source: str, file_shards: DataFrame, folder: str,
     )
 
 
-def finish(spark: SparkSession, folder: str, lr: float = 0.1) -> DataFrame:
-    """Apply the hours still open at the end of the input; return the final model."""
-    version, _, _ = _state(spark, folder, None)
-    final = 0 if version is None else version + 1
-    _advance(spark, folder, final, lr, through_end=True)
-    return snapshots.read_version(spark, f"{folder}/model", final)
+def finish(spark: SparkSession, folder: str) -> DataFrame:
+    """The model after the last hour of all that has been read."""
+    return model_at_hour(spark, folder)

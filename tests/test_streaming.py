@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.context import checkpoint_root
+from tessera.operators import sgd
 from tessera.plans import ingest as I
 from tessera.plans import learning as L
 from tessera.plans import streams as S
-from tessera.sources.tables import read_table, table_path
+from tessera.sources import snapshots
+from tessera.sources.tables import read_table
 from tessera.streaming import ingest as stream_ingest
 from tessera.streaming import training as stream_training
 
@@ -79,33 +81,51 @@ def _hourly_descent(rows, lr):
     return w
 
 
-@pytest.mark.parametrize("folder", ["sf0.01"])
-def test_stream_training_matches_hourly_steps_across_restarts(spark, data_root, duck, folder):
-    base = f"{data_root}/{folder}"
-    root = _scratch(spark)
-    examples = read_table(spark, base, "examples")
-    cut1, cut2 = "2026-06-05 00:00:00", "2026-06-11 13:30:00"
-    at = F.col("arrived_at")
-    parts = [examples.filter(at < cut1), examples.filter((at >= cut1) & (at < cut2)), examples.filter(at >= cut2)]
-    shards = read_table(spark, base, "file_shards")
-    # Files arrive in time order, one file per part.
-    parts[0].coalesce(1).write.parquet(f"{root}/inbox/part=0")
-    stream_training.start(spark, f"{root}/inbox/*", shards, f"{root}/run").awaitTermination()
-    parts[1].coalesce(1).write.parquet(f"{root}/inbox/part=1")
-    parts[2].coalesce(1).write.parquet(f"{root}/inbox/part=2")
-    stream_training.start(spark, f"{root}/inbox/*", shards, f"{root}/run").awaitTermination()
-    got = {r.feature: r.weight for r in stream_training.finish(spark, f"{root}/run").collect()}
-    rows = duck(base).sql(
+def _training_rows(duck, base):
+    return duck(base).sql(
         f"WITH {L.VALID_EXAMPLES_CTE} SELECT arrived_at, label, index, value FROM split WHERE split = 'train'"
     ).df().to_dict("records")
-    expected = _hourly_descent(rows, 0.1)
+
+
+def _same_model(got, expected):
     assert set(got) == set(expected)
     assert max(abs(got[f] - expected[f]) / max(1.0, abs(expected[f])) for f in expected) < 1e-6
-    assert spark.read.parquet(f"{root}/run/late").count() == 0
 
 
-def test_stream_query_matches_one_pass(spark, data_root):
+@pytest.mark.parametrize("order", ["by id", "latest first"])
+def test_stream_training_ignores_order_files_and_restarts(spark, data_root, duck, order):
+    base = f"{data_root}/sf0.001"
+    root = _scratch(spark)
+    examples = read_table(spark, base, "examples")
+    shards = read_table(spark, base, "file_shards")
+    if order == "by id":
+        parts = [examples.filter(F.col("example_id") % 3 == i) for i in range(3)]
+    else:
+        at = F.col("arrived_at")
+        parts = [examples.filter(at >= "2026-06-09"), examples.filter(at < "2026-06-09")]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{root}/inbox/part={i}")
+        stream_training.start(spark, f"{root}/inbox/*", shards, f"{root}/run").awaitTermination()
+    # a file that is delivered again changes nothing
+    parts[0].coalesce(1).write.parquet(f"{root}/inbox/part=9")
+    stream_training.start(spark, f"{root}/inbox/*", shards, f"{root}/run").awaitTermination()
+    rows = _training_rows(duck, base)
+    _same_model({r.feature: r.weight for r in stream_training.finish(spark, f"{root}/run").collect()}, _hourly_descent(rows, 0.1))
+    hours = {int(r["arrived_at"].timestamp()) // 3600 for r in rows}
+    assert set(snapshots.committed_versions(spark, f"{root}/run/model")) == hours
+
+
+def test_hours_beyond_a_task_are_distributed(spark, data_root, duck, monkeypatch):
+    base = f"{data_root}/sf0.001"
+    batch = read_table(spark, base, "examples").filter("arrived_at < '2026-06-02'")
+    root = _scratch(spark)
+    monkeypatch.setattr(sgd.row_budget_chunks, "__defaults__", (3,))
+    stream_training.stage_batch(batch, 0, read_table(spark, base, "file_shards"), root, 0.1)
+    rows = [r for r in _training_rows(duck, base) if str(r["arrived_at"]) < "2026-06-02"]
+    _same_model({r.feature: r.weight for r in stream_training.finish(spark, root).collect()}, _hourly_descent(rows, 0.1))
+
+
+def test_stream_query_matches_hourly_descent(spark, data_root, duck):
     base = f"{data_root}/sf0.001"
     streamed = {r.feature: r.weight for r in S.stream_sgd_training(spark, base).collect()}
-    assert len(streamed) > 0 and all(math.isfinite(v) for v in streamed.values())
-    assert table_path(base, "examples").endswith("examples.parquet")
+    _same_model(streamed, _hourly_descent(_training_rows(duck, base), 0.1))
