@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.context import run_dir
+from tessera.context import materialize, run_dir
 from tessera.operators import ingest as ing
 from tessera.sources.frames import decode_frames
+from tessera.sources.record_scan import numbered_records, scan_files
 from tessera.sources.tables import read_table
 
 
@@ -32,3 +33,12 @@ def example_ingest(
     folder = run_dir(spark, "example_ingest")
     decoded = decode_frames(read_table(spark, base, "record_frames"))
     return ing.ingest(decoded, store or f"{folder}/examples", quarantine or f"{folder}/quarantine")
+
+
+def record_scan(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Every sound record of the raw files; ranges that belong to none go to a gaps table."""
+    folder = folder or run_dir(spark, "record_scan")
+    scanned = materialize(scan_files(read_table(spark, base, "record_files")), f"{folder}/scanned")
+    gaps = scanned.filter(F.col("payload").isNull()).drop("payload")
+    gaps.write.mode("overwrite").parquet(f"{folder}/gaps")
+    return numbered_records(scanned)

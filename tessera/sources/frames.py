@@ -181,17 +181,23 @@ def _bytes_list(buf: bytes) -> None:
 
 
 def _feature(buf: bytes) -> tuple[str, list]:
+    """Kind and values of a feature.
+
+    A list sent in several pieces is put together again; a list of another kind replaces
+    what came before it.
+    """
     kind, values = None, []
     for field, wire, v in _fields(buf):
         if field not in (1, 2, 3) or wire != 2:
             raise WireError("feature is not a bytes, float or int64 list")
         if field == 1:
             _bytes_list(v)
-            kind, values = "bytes", []
+            found, more = "bytes", []
         elif field == 2:
-            kind, values = "float", _float_list(v)
+            found, more = "float", _float_list(v)
         else:
-            kind, values = "int64", _int64_list(v)
+            found, more = "int64", _int64_list(v)
+        kind, values = found, values + more if found == kind else more
     if kind is None:
         raise WireError("feature without a list")
     return kind, values
@@ -239,7 +245,8 @@ def check_frame(frame: bytes, crc_ok_length: bool, crc_ok_payload: bool) -> tupl
         return None, "bad_size", None, None, None, None
     length = int.from_bytes(frame[:8], "little")
     if len(frame) < 12 or len(frame) != 16 + length:
-        return length, "bad_size", None, None, None, None
+        # a damaged length can be beyond a signed 64-bit number; the largest stands for it
+        return min(length, 2**63 - 1), "bad_size", None, None, None, None
     if not crc_ok_length:
         return length, "bad_length_crc", None, None, None, None
     if not crc_ok_payload:

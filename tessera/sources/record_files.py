@@ -2,15 +2,11 @@
 
 ``spark.read.format("record_files").load(root)`` lists the files under ``root`` (a local
 path or any URI pyarrow's filesystems open, such as s3:// or hdfs://) and reads each file
-in its own partition, streaming it frame by frame: 8-byte little-endian payload length,
-4-byte length checksum, payload, 4-byte payload checksum. Rows are ``(source_file,
-byte_offset, frame)`` with ``source_file`` relative to ``root``, the input of the frame
-checks and example decoding.
-
-A frame whose declared length runs past the end of its file cannot be trusted to say where
-the next frame starts, so the reader returns the bytes up to the header (at most 12) as a
-final short frame, which the frame checks report as ``bad_size``; memory stays bounded
-however large a corrupt length claims to be.
+in its own partition, record by record. Rows are ``(source_file, byte_offset, frame)`` with
+``source_file`` relative to ``root``, the input of the frame checks and example decoding.
+
+Damaged bytes between two sound frames come back as one row, cut to a bounded size; the
+frame checks report what is wrong with it, and the frames after it are read as usual.
 """
 
 from __future__ import annotations
@@ -21,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from tessera.context import ship_package
+from tessera.sources.record_scan import Reader, scan
 
 SCHEMA = "source_file string, byte_offset bigint, frame binary"
-HEADER = 12
-TRAILER = 4
+DAMAGE_KEPT = 1 << 20
+"""Bytes kept of a damaged range."""
 
 
 def _filesystem(root: str):
@@ -41,20 +38,10 @@ class FilePartition(InputPartition):
         self.size = size
 
 
-def read_frames(stream, name: str, size: int) -> Iterator[tuple[str, int, bytes]]:
-    """``(name, byte_offset, frame)`` for every frame of an open binary stream of ``size`` bytes."""
-    offset = 0
-    while offset < size:
-        header = bytes(stream.read(min(HEADER, size - offset)))
-        if len(header) < HEADER:
-            yield name, offset, header
-            return
-        length = int.from_bytes(header[:8], "little")
-        if offset + HEADER + length + TRAILER > size:
-            yield name, offset, header
-            return
-        yield name, offset, header + bytes(stream.read(length + TRAILER))
-        offset += HEADER + length + TRAILER
+def read_frames(read: Reader, name: str, size: int) -> Iterator[tuple[str, int, bytes]]:
+    """``(name, byte_offset, frame)`` for every frame and damaged range of a file."""
+    for start, end, payload in scan(read, size):
+        yield name, start, read(start, end - start if payload is not None else min(end - start, DAMAGE_KEPT))
 
 
 class RecordFilesReader(DataSourceReader):
@@ -74,8 +61,8 @@ class RecordFilesReader(DataSourceReader):
 
     def read(self, partition: FilePartition):
         filesystem, _ = _filesystem(self.root)
-        with filesystem.open_input_stream(partition.path) as stream:
-            yield from read_frames(stream, partition.name, partition.size)
+        with filesystem.open_input_file(partition.path) as file:
+            yield from read_frames(lambda at, n: file.read_at(n, at), partition.name, partition.size)
 
 
 class RecordFiles(DataSource):

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-from tessera.sources.frames import decode_frames
+from tessera.plans.ingest import record_scan
+from tessera.sources.frames import crc32c_many, decode_frames, decode_payload, mask
 from tessera.sources.record_files import read_record_files
+from tessera.sources.record_scan import scan
 from tessera.sources.tables import read_table
 
 
@@ -46,20 +48,62 @@ def test_round_trip_of_table_frames(spark, data_root):
     assert got == want
 
 
-def test_truncated_tail_is_a_short_frame(spark):
+def _frame(payload: bytes) -> bytes:
+    length = len(payload).to_bytes(8, "little")
+    crc = lambda data: int(mask(crc32c_many([data]))[0]).to_bytes(4, "little")
+    return length + crc(length) + payload + crc(payload)
+
+
+def _plain_scan(data: bytes) -> list[tuple[int, bytes]]:
+    """Try every offset in turn; a record makes the next try start after it."""
+    found, at = [], 0
+    while at < len(data):
+        length = int.from_bytes(data[at : at + 8], "little")
+        whole = data[at : at + 16 + length]
+        if len(whole) == 16 + length and whole == _frame(whole[12:-4]):
+            found.append((at, whole[12:-4]))
+            at += len(whole)
+        else:
+            at += 1
+    return found
+
+
+def test_damage_costs_only_the_frames_it_hits(spark):
+    # Made up for the test: sound frames with every kind of damage between them.
+    sound = [_frame(bytes([i]) * (i * 7 % 50)) for i in range(30)]
+    top_bit = bytearray(sound[3])
+    top_bit[7] |= 0x80
+    changed = bytearray(sound[9])
+    changed[14] ^= 1
+    pieces = [*sound[:3], bytes(top_bit), *sound[4:9], bytes(changed), *sound[10:15], b"\0" * 300, sound[15][:-6]]
+    pieces += [*sound[16:20], sound[20][:20] + sound[20][25:], sound[21], b"stray", *sound[22:], sound[1][:15]]
+    data = b"".join(pieces)
+    wanted = _plain_scan(data)
+    assert len(wanted) == 26
+    scanned = list(scan(lambda at, n: data[at : at + n], len(data)))
+    assert [(s, p) for s, _, p in scanned if p is not None] == wanted
+    assert [s for s, _, _ in scanned] == [0, *(e for _, e, _ in scanned[:-1])] and scanned[-1][1] == len(data)
     root = tempfile.mkdtemp(prefix="record-files-")
-    # Made up for the test: a frame with zeroed checksums, so its length check fails.
-    zeroed = (3).to_bytes(8, "little") + b"\0" * 4 + b"abc" + b"\0" * 4
-    # Made up for the test: a second frame claims 1000 payload bytes but the file ends.
-    broken = (1000).to_bytes(8, "little") + b"\1" * 4 + b"xyz"
     with open(os.path.join(root, "f.rec"), "wb") as out:
-        out.write(zeroed + broken)
+        out.write(data)
     with open(os.path.join(root, "empty.rec"), "wb"):
         pass
-    rows = sorted(read_record_files(spark, root).collect(), key=lambda r: r.byte_offset)
-    assert [(r.source_file, r.byte_offset, bytes(r.frame)) for r in rows] == [
-        ("f.rec", 0, zeroed),
-        ("f.rec", len(zeroed), broken[:12]),
-    ]
-    statuses = [r.status for r in decode_frames(read_record_files(spark, root)).orderBy("byte_offset").collect()]
-    assert statuses == ["bad_length_crc", "bad_size"]
+    statuses = {r.byte_offset: r.status for r in decode_frames(read_record_files(spark, root)).collect()}
+    assert all(statuses[at] in ("ok", "undecodable") for at, _ in wanted)
+    assert statuses[sum(map(len, pieces[:3]))] == "bad_size"
+
+
+def test_table_scan_equals_trying_every_offset(spark, small):
+    files = {r.source_file: bytes(r.content) for r in read_table(spark, small, "record_files").collect()}
+    wanted = {(f, n, at, p) for f, data in files.items() for n, (at, p) in enumerate(_plain_scan(data))}
+    found = [(r.source_file, r.record_no, r.byte_offset, bytes(r.payload)) for r in record_scan(spark, small).collect()]
+    assert len(found) == len(set(found)) and set(found) == wanted
+
+
+def test_lists_in_pieces_are_joined():
+    field = lambda number, body: bytes([number << 3 | 2, len(body)]) + body
+    pieces = field(3, field(1, b"\5\6")) + field(3, field(1, b"\7"))
+    entry = field(1, field(1, b"index") + field(2, pieces))
+    assert decode_payload(field(1, entry)) == {"index": [("int64", [5, 6, 7])]}
+    replaced = field(1, field(1, b"index") + field(2, pieces + field(2, b"")))
+    assert decode_payload(field(1, replaced)) == {"index": [("float", [])]}
