@@ -1,8 +1,8 @@
-"""Session-level helpers: where jobs keep what they write, and size-checked broadcasts.
+"""Session-level helpers: where jobs keep what they write, and shipping the package.
 
 Jobs that write (snapshots, quarantine tables, logs, stream checkpoints) put their output
 under the folder the cluster names in ``spark.checkpoint.dir``, which must be shared by all
-executors. Only a local session without that setting gets a private folder of its own.
+executors, or under the SQL warehouse where that setting is missing.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -25,14 +24,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
-    if configured:
-        sc.setCheckpointDir(configured)
-    elif sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-checkpoints-"))
-    else:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+    sc.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
     return sc.getCheckpointDir()
 
 
@@ -41,17 +33,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/tessera/{job}/{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Larger inputs are returned unhinted,
-    so the planner falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def materialize(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet and return a DataFrame reading it back.
 

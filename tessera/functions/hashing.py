@@ -36,13 +36,3 @@ def standard_normal(seed: int, key: Column) -> Column:
     return F.sqrt(F.lit(-2.0) * F.log(uniform(seed, "a", key))) * F.cos(
         F.lit(2.0 * math.pi) * uniform(seed, "b", key)
     )
-
-
-def rademacher(seed: int, tag, key: Column) -> Column:
-    """+1.0 or -1.0 with equal probability, determined by (seed, tag, key).
-
-    Probe signs are only used inside one job, never reproduced elsewhere, so they take
-    Spark's 64-bit xxHash, which is far cheaper per row than the MD5 recipe.
-    """
-    bits = F.xxhash64(F.lit(seed).cast("bigint"), tag if isinstance(tag, Column) else F.lit(tag), key)
-    return F.when(F.shiftright(bits, 17) % 2 == 0, F.lit(1.0)).otherwise(F.lit(-1.0))

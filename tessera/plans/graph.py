@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.context import run_dir
+from tessera.context import materialize, run_dir
 from tessera.operators import graph as gr
+from tessera.operators.components import connected_components
 from tessera.sources.tables import read_table
 
 
@@ -42,6 +44,18 @@ def vertex_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return gr.vertex_conflicts(vertices)
 
 
+def graph_components(spark: SparkSession, base: str) -> DataFrame:
+    """Every person with the smallest id and the size of the group they are linked to."""
+    vertices, edges = _inputs(spark, base)
+    people = gr.graph_vertices(vertices, edges).select("id")
+    linked = connected_components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    groups = people.join(linked.withColumnRenamed("node", "id"), "id", "left")
+    groups = groups.withColumn("component", F.coalesce("component", "id"))
+    groups = materialize(groups, f"{run_dir(spark, 'graph_components')}/groups")
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    return groups.join(sizes, "component").select("id", "component", "size")
+
+
 def graph_pagerank(
     spark: SparkSession, base: str, damping: float = 0.85, iterations: int = 20
 ) -> DataFrame:

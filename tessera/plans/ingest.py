@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera import NUM_FEATURES
 from tessera.context import materialize, run_dir
+from tessera.functions.logistic import sigmoid
 from tessera.operators import ingest as ing
+from tessera.operators.examples import sparse_entries
+from tessera.operators.model import example_margins, sign_prediction
+from tessera.plans.learning import load_model
 from tessera.sources.frames import decode_frames
 from tessera.sources.record_scan import numbered_records, scan_files
 from tessera.sources.tables import read_table
@@ -42,3 +47,33 @@ def record_scan(spark: SparkSession, base: str, folder: str | None = None) -> Da
     gaps = scanned.filter(F.col("payload").isNull()).drop("payload")
     gaps.write.mode("overwrite").parquet(f"{folder}/gaps")
     return numbered_records(scanned)
+
+
+def feed_scoring(
+    spark: SparkSession, base: str, version: int | None = None, folder: str | None = None
+) -> DataFrame:
+    """Class probability of every usable frame under a stored model, whatever its label.
+
+    Predictions go to a table under ``folder`` and unusable frames, with their reason, to a
+    quarantine table; a rerun adds nothing to either.
+    """
+    folder = folder or run_dir(spark, "feed_scoring")
+    decoded = decode_frames(read_table(spark, base, "record_frames"))
+    out_of_range = F.exists("index", lambda f: (f < 0) | (f >= NUM_FEATURES))
+    reason = (
+        F.when(F.col("status") != "ok", F.col("status"))
+        .when(F.size("index") != F.size("value"), "length_mismatch")
+        .when(out_of_range, "index_out_of_range")
+    )
+    checked = decoded.select(*ing.KEY, "index", "value", reason.alias("reason"))
+    checked = materialize(checked, f"{run_dir(spark, 'feed_scoring_frames')}/checked")
+    ing.append_new(checked.filter("reason is not null").select(*ing.KEY, "reason"), f"{folder}/quarantine")
+
+    frame = F.struct(*ing.KEY).alias("example_id")
+    rows = checked.filter("reason is null").select(frame, F.lit(1).alias("label"), "index", "value")
+    margins = example_margins(sparse_entries(rows), load_model(spark, base, version))
+    scored = margins.select(
+        "example_id.*", "margin", sigmoid(F.col("margin")).alias("probability"), sign_prediction(F.col("margin")).alias("prediction")
+    )
+    ing.append_new(scored, f"{folder}/predictions")
+    return spark.read.parquet(f"{folder}/predictions")

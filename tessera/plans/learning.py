@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera import NUM_FEATURES
 from tessera.context import materialize, run_dir
+from tessera.functions.logistic import log1p_exp
 from tessera.operators import examples as ex
 from tessera.operators import model as md
 from tessera.sources.tables import read_table
@@ -33,7 +34,13 @@ def load_split(spark: SparkSession, base: str, split: str | None = None) -> Data
 
 
 def load_model(spark: SparkSession, base: str, version: int | None = None) -> DataFrame:
-    return md.model_at(read_table(spark, base, "weights"), version)
+    """One stored model version, copied without its repeated rows.
+
+    Read back from its copy, the model is shuffled by nothing but the join that uses it, so
+    adaptive execution can split the partition of a feature that most examples have.
+    """
+    model = md.model_at(read_table(spark, base, "weights"), version)
+    return materialize(model, f"{run_dir(spark, 'model')}/weights")
 
 
 def example_dedupe(spark: SparkSession, base: str) -> DataFrame:
@@ -141,6 +148,16 @@ def one_step_holdout_errors(spark: SparkSession, base: str, lr: float = 0.1) ->
     )
 
 
+def store_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Examples with what a gradient step needs, stored once for all steps."""
+    return materialize(rows.select("example_id", "label", "index", "value"), path)
+
+
+def zero_model(rows: DataFrame) -> DataFrame:
+    """Weight 0 for every feature of the examples."""
+    return rows.select(F.explode("index").alias("feature")).distinct().withColumn("weight", F.lit(0.0))
+
+
 def full_batch_descent(
     spark: SparkSession, base: str, steps: int = 10, lr: float = 0.1, work: str | None = None
 ) -> DataFrame:
@@ -150,16 +167,59 @@ def full_batch_descent(
     the plan of step k does not carry the lineage of steps 1 to k-1.
     """
     folder = work or run_dir(spark, "full_batch_descent")
-    train = ex.sparse_entries(load_split(spark, base, "train"))
-    train = materialize(train, f"{folder}/entries")
-    features = train.filter(F.col("feature").isNotNull()).select("feature").distinct()
-    model = materialize(features.withColumn("weight", F.lit(0.0)), f"{folder}/step=0")
+    train = store_rows(load_split(spark, base, "train"), f"{folder}/train")
+    model = materialize(zero_model(train), f"{folder}/step=0")
     for step in range(1, steps + 1):
-        delta = md.full_batch_delta(train, model, lr)
+        delta = md.full_batch_delta(ex.sparse_entries(train), model, lr)
         model = materialize(md.scatter_update(model, delta), f"{folder}/step={step}")
     return model
 
 
+def shard_cross_validation(
+    spark: SparkSession, base: str, steps: int = 20, rate: float = 0.1
+) -> DataFrame:
+    """How well a model trained on all other shards predicts each training shard.
+
+    All models are trained together: an example is repeated for every shard it may train
+    for, and features are numbered apart per model, so one step serves all of them. The
+    number of repeats is the number of shards.
+    """
+    folder = run_dir(spark, "shard_cross_validation")
+    train = materialize(
+        load_split(spark, base, "train").select("example_id", "label", "index", "value", "shard"), f"{folder}/train"
+    )
+    sizes = {r.shard: r.n for r in train.groupBy("shard").agg(F.count("*").alias("n")).collect()}
+    if not sizes:
+        return spark.createDataFrame([], "shard int, n_train bigint, n_test bigint, errors bigint, log_loss double")
+    total, apart = sum(sizes.values()), max(sizes) + 1
+    own_features = F.transform("index", lambda f: f * apart + F.col("fold"))
+    repeated = train.withColumn("fold", F.explode(F.array(*[F.lit(s) for s in sizes])))
+    repeated = repeated.withColumn("index", own_features).withColumn("example_id", F.struct("fold", "example_id"))
+    learned = store_rows(repeated.filter(F.col("fold") != F.col("shard")), f"{folder}/learned")
+    rates = spark.createDataFrame([(s, rate / max(1, total - n)) for s, n in sizes.items()], "fold int, rate double")
+
+    model = materialize(zero_model(learned), f"{folder}/step=0")
+    for step in range(1, steps + 1):
+        delta = md.full_batch_delta(ex.sparse_entries(learned), model, 1.0)
+        delta = delta.withColumn("fold", (F.col("feature") % apart).cast("int")).join(F.broadcast(rates), "fold")
+        delta = delta.select("feature", (F.col("delta") * F.col("rate")).alias("delta"))
+        model = materialize(md.scatter_update(model, delta), f"{folder}/step={step}")
+
+    held = repeated.filter(F.col("fold") == F.col("shard"))
+    margins = md.example_margins(ex.sparse_entries(held), model)
+    right = md.sign_prediction(F.col("margin")).cast("double") == F.col("y")
+    return (
+        margins.withColumn("shard", F.col("example_id.fold"))
+        .groupBy("shard")
+        .agg(
+            F.count("*").alias("n_test"),
+            F.count_if(~right).alias("errors"),
+            F.avg(log1p_exp(-F.col("y") * F.col("margin"))).alias("log_loss"),
+        )
+        .select("shard", (F.lit(total) - F.col("n_test")).alias("n_train"), "n_test", "errors", "log_loss")
+    )
+
+
 VALID_EXAMPLES_CTE = f"""
 dedup AS (SELECT DISTINCT ON (example_id) * FROM examples ORDER BY example_id),
 validated AS (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import examples as ex
 from tessera.operators import schedule as sc
-from tessera.plans.learning import VALID_EXAMPLES_CTE, load_split
+from tessera.plans.learning import VALID_EXAMPLES_CTE, load_model, load_split
 
 
 def load_train(spark: SparkSession, base: str) -> DataFrame:
@@ -42,6 +42,17 @@ def working_set(
     return sc.working_set(feed, train)
 
 
+def model_working_slice(
+    spark: SparkSession, base: str, version: int | None = None, chunk_steps: int = 20
+) -> DataFrame:
+    """Weights of the features that each shard needs in each run of ``chunk_steps`` steps."""
+    chunk = (F.floor((F.col("step") - 1) / chunk_steps) + 1).alias("chunk")
+    needed = working_set(spark, base).select("shard", chunk, "feature").distinct()
+    return needed.join(load_model(spark, base, version), "feature", "left").select(
+        "shard", "chunk", "feature", F.coalesce("weight", F.lit(0.0)).alias("weight")
+    )
+
+
 def step_counter(
     spark: SparkSession, base: str, local_steps: int = 100, rounds: int = 40
 ) -> DataFrame:
@@ -83,3 +94,11 @@ FROM feed f JOIN train t USING (example_id)"""
 STEP_COUNTER_SQL = f"""WITH {TRAIN_CTE}
 SELECT r AS round, 100 * n AS steps, r * 100 * n AS global_step
 FROM (SELECT count(DISTINCT shard) AS n FROM train), range(1, 41) AS t(r)"""
+
+
+MODEL_WORKING_SLICE_SQL = f"""WITH needed AS (
+  SELECT DISTINCT shard, (step - 1) // 20 + 1 AS chunk, feature FROM ({WORKING_SET_SQL}))
+SELECT n.shard, n.chunk, n.feature, coalesce(m.weight, 0.0) AS weight
+FROM needed n LEFT JOIN (
+  SELECT DISTINCT feature, CAST(weight AS DOUBLE) AS weight FROM weights
+  WHERE version = (SELECT max(version) FROM weights)) m USING (feature)"""

@@ -19,7 +19,9 @@ from tessera.operators import evaluation as ev
 from tessera.operators import examples as ex
 from tessera.operators import schedule as sc
 from tessera.operators import sgd
+from tessera.operators.model import full_batch_delta, scatter_update
 from tessera.sources import snapshots, textlog
+from tessera.plans.learning import load_split, store_rows, zero_model
 from tessera.plans.schedules import TRAIN_CTE
 from tessera.sources.tables import read_table
 
@@ -47,11 +49,9 @@ def init_weights(spark: SparkSession, base: str, kind: str = "normal", seed: int
 
 
 def _split(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
-    validated = ex.validate_examples(read_table(spark, base, "examples"), NUM_FEATURES)
     if quarantine is not None:
-        ex.quarantine_examples(validated, quarantine)
-    valid = validated.filter(F.col("status") == ex.STATUS_OK).drop("status")
-    return ex.shard_split(valid, read_table(spark, base, "file_shards"))
+        ex.quarantine_examples(ex.validate_examples(read_table(spark, base, "examples"), NUM_FEATURES), quarantine)
+    return load_split(spark, base)
 
 
 def _per_example_rows(train: DataFrame, steps: int, folder: str) -> DataFrame:
@@ -183,12 +183,17 @@ def _evaluate(
     store: str,
     versions: list[int],
     steps_of: dict[int, int],
-    test_rows: int,
+    test_rows: int | None,
     init: Column | None,
     folder: str,
 ) -> DataFrame:
-    """Score committed snapshots on the test set, log one line each, return the curve."""
-    tests = ex.test_set(ex.holdout_rows(split), test_rows)
+    """Score committed snapshots on the test set, log one line each, return the curve.
+
+    Without ``test_rows`` the whole holdout is the test set.
+    """
+    tests = ex.holdout_rows(split)
+    if test_rows is not None:
+        tests = ex.test_set(tests, test_rows)
     weights = snapshots.read_committed(spark, store, versions)
     curve = ev.error_curve(tests, weights, init)
     mapping = spark.createDataFrame(list(steps_of.items()), "version bigint, step bigint")
@@ -342,6 +347,39 @@ def training_resume(
     return sync_sgd_training(spark, base, steps, every, test_rows, lr, seed, folder=folder, resume=True)
 
 
+def full_batch_training(
+    spark: SparkSession,
+    base: str,
+    steps: int = 20,
+    every: int = 2,
+    rate: float = 0.1,
+    folder: str | None = None,
+    stop_after: int | None = None,
+) -> DataFrame:
+    """End-to-end full-batch training, with errors on the whole holdout every ``every`` steps.
+
+    Every step commits an immutable snapshot under ``folder``; a run that finds some there
+    goes on after the last complete one. ``stop_after`` ends a run after that step and
+    returns its model, as a stopped run would leave it.
+    """
+    folder = folder or run_dir(spark, "full_batch_training")
+    store = f"{folder}/snapshots"
+    split = _split(spark, base, f"{folder}/quarantine")
+    train = store_rows(load_split(spark, base, "train"), f"{folder}/train")
+    lr = rate / max(1, train.count())
+    done = max(snapshots.committed_versions(spark, store), default=0)
+    model = snapshots.read_version(spark, store, done) if done else materialize(zero_model(train), f"{folder}/zeros")
+    for step in range(done + 1, steps + 1):
+        delta = full_batch_delta(ex.sparse_entries(train), model, lr)
+        snapshots.write_version(scatter_update(model, delta), store, step)
+        model = snapshots.read_version(spark, store, step)
+        if step == stop_after:
+            return model
+    model.write.mode("overwrite").parquet(f"{folder}/final_model")
+    evals = list(range(every, steps + 1, every))
+    return _evaluate(spark, split, store, evals, {s: s for s in evals}, None, None, folder)
+
+
 def _md5_uniform_sql(tag: str, key: str, seed: int) -> str:
     return (
         f"((('0x' || substr(md5('{seed}:{tag}:' || CAST({key} AS VARCHAR)), 1, 8))::UBIGINT"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tessera.context import run_dir
 from tessera.operators import graph as gr
 from tessera.plans import graph as G
 
@@ -62,7 +63,13 @@ def test_kept_attributes_prefer_null_then_smallest(spark):
     assert kept == {1: (None, "z"), 2: ("a", None)}
 
 
-def test_pagerank_sums_to_one_and_favours_hubs(spark, data_root):
-    ranks = G.graph_pagerank(spark, f"{data_root}/sf0.001", iterations=10).toPandas()
-    assert abs(ranks["rank"].sum() - 1.0) < 1e-9
-    assert (ranks["rank"] > 0).all()
+def test_pagerank_of_a_small_graph(spark):
+    # 1 -> 2 twice, 1 -> 3, 2 -> 3; 3 has no relation of its own and spreads its rank evenly
+    edges = spark.createDataFrame([(1, 2, "a"), (1, 2, "b"), (1, 3, "a"), (2, 3, "a")], "src bigint, dst bigint, rel string")
+    people = spark.createDataFrame([(i, "n", "r") for i in (1, 2, 3)], "id bigint, name string, role string")
+    rank = dict.fromkeys((1, 2, 3), 1 / 3)
+    for _ in range(4):
+        base = 0.15 / 3 + 0.85 * rank[3] / 3
+        rank = {1: base, 2: base + 0.85 * rank[1] * 2 / 3, 3: base + 0.85 * (rank[1] / 3 + rank[2])}
+    found = gr.pagerank(people, edges, run_dir(spark, "pagerank-test"), 0.85, 4).collect()
+    assert {r.id: r["rank"] for r in found} == pytest.approx(rank)

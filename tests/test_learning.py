@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from tessera.functions.logistic import log1p_exp
+from tessera.operators.examples import sparse_entries
+from tessera.operators.model import example_margins
 from tessera.plans import learning as L
+from tessera.plans import schedules as S
 
 
 CASES = [
@@ -53,5 +59,23 @@ def test_full_batch_descent_first_step_is_closed_form(spark, data_root, duck):
 
 def test_full_batch_descent_lowers_training_loss(spark, data_root):
     base = f"{data_root}/sf0.001"
-    w = L.full_batch_descent(spark, base, steps=3).toPandas()
-    assert w.weight.abs().sum() > 0
+    train = sparse_entries(L.load_split(spark, base, "train"))
+    loss = []
+    for steps in (1, 4, 12):
+        model = L.full_batch_descent(spark, base, steps=steps, lr=0.0001)
+        scored = example_margins(train, model)
+        loss.append(scored.agg(F.avg(log1p_exp(-F.col("y") * F.col("margin")))).first()[0])
+    assert 0.693 > loss[0] > loss[1] > loss[2]
+
+
+def test_lists_are_not_shuffled_where_no_list_is_needed(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    frames = {
+        "steps": S.step_counter(spark, base),
+        "split": L.shard_split(spark, base),
+        "status": L.example_validate(spark, base),
+    }
+    for name, frame in frames.items():
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        moved = [line for line in plan.splitlines() if "HashAggregate" in line or "SortAggregate" in line]
+        assert moved and not any("first(index" in line or "first(value" in line for line in moved), name
