@@ -109,7 +109,7 @@ def log_loss(examples: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def auc(examples: DataFrame, weights: DataFrame, n_buckets: int = 64) -> DataFrame:
+def auc(examples: DataFrame, weights: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """``(version, n_pos, n_neg, auc)``: P(positive margin > negative margin), ties half.
 
     Margins are counted per distinct value, and the negatives below each value come from a

@@ -19,7 +19,7 @@ KEY = ["source_file", "byte_offset"]
 ACCEPTED_COLUMNS = ["source_file", "byte_offset", "record_no", "label", "index", "value"]
 
 
-def with_record_numbers(frames: DataFrame, n_buckets: int = 64) -> DataFrame:
+def with_record_numbers(frames: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """Adds ``record_no``: the 0-based rank of each frame by offset within its file.
 
     Offsets are bucketed by approximate quantiles per file, so a file holding most of the

@@ -7,23 +7,38 @@ compute per-bucket totals on a small table, and finish inside buckets of bounded
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+ROWS_PER_BUCKET = 1_000_000
+"""Rows of a group that one task orders; larger groups are cut into more buckets."""
+
+
+def bucket_number(df: DataFrame, by: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """How many buckets the largest group of ``df`` needs."""
+    largest = df.groupBy(*by).count().agg(F.max("count")).first()[0]
+    return max(1, math.ceil((largest or 0) / rows_per_bucket))
+
+
 def quantile_bucket(
-    df: DataFrame, by: Sequence[str], value: str, n_buckets: int = 64, accuracy: int = 10_000
+    df: DataFrame, by: Sequence[str], value: str, n_buckets: int | None = None, accuracy: int = 10_000
 ) -> DataFrame:
     """Adds ``bucket``: the rank of ``value`` among approximate quantiles within ``by``.
 
     The bucket is a non-decreasing function of ``value`` inside each group, so equal values
-    share a bucket, and buckets hold roughly equal numbers of rows.
+    share a bucket, and buckets hold roughly equal numbers of rows. Their number follows
+    from the largest group unless it is given.
     """
+    n_buckets = n_buckets or bucket_number(df, by)
+    if n_buckets == 1:
+        return df.withColumn("bucket", F.lit(0))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.groupBy(*by).agg(
-        F.percentile_approx(F.col(value), probs, accuracy).alias("_bounds")
+        F.percentile_approx(F.col(value), probs, max(accuracy, 10 * n_buckets)).alias("_bounds")
     )
     return (
         df.join(bounds, list(by), "left")
@@ -76,7 +91,7 @@ def prefix_sums(
     group: Sequence[str],
     order: str,
     values: Sequence[str],
-    n_buckets: int = 64,
+    n_buckets: int | None = None,
     prefix: str = "below_",
 ) -> DataFrame:
     """Adds ``below_<v>``: the sum of ``v`` over rows of the group with a smaller ``order``.

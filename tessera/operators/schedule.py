@@ -8,22 +8,26 @@ file holding most of the rows is still numbered by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import keyed_hash
-from tessera.operators.ordering import positions, quantile_bucket
-
-HASH_BUCKET_BITS = 6
-"""Batch shuffling numbers rows inside 2**6 ranges of the 32-bit shuffle hash."""
-
+from tessera.operators.ordering import bucket_number, positions, quantile_bucket
 
 def shard_sizes(train: DataFrame) -> DataFrame:
     """``(shard, size)``: training rows per shard, one row per shard that has rows."""
     return train.groupBy("shard").agg(F.count(F.lit(1)).alias("size"))
 
 
-def file_order_positions(train: DataFrame, n_buckets: int = 64) -> DataFrame:
+def files_in_reach(train: DataFrame, n_draws: int) -> DataFrame:
+    """Training rows of the files that the first ``n_draws`` draws of their shard can reach."""
+    earlier = Window.partitionBy("shard").orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = train.groupBy("shard", "source_file").agg(F.count(F.lit(1)).alias("_n"))
+    reached = files.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).filter(F.col("_before") < n_draws)
+    return train.join(reached.select("shard", "source_file"), ["shard", "source_file"], "left_semi")
+
+
+def file_order_positions(train: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """Training rows with ``position``: their 0-based rank within the shard in file order."""
     rows = train.select("shard", "source_file", "record_no", "example_id")
     bucketed = quantile_bucket(rows, ["shard", "source_file"], "record_no", n_buckets)
@@ -36,7 +40,7 @@ def epoch_schedule(train: DataFrame, n_draws: int = 20_000) -> DataFrame:
     Draw k of a shard is the row at position k mod size, in epoch k div size. Each row
     expands directly into the draws it serves, so no shard is ever processed in one task.
     """
-    ranked = file_order_positions(train).join(shard_sizes(train), "shard")
+    ranked = file_order_positions(files_in_reach(train, n_draws)).join(shard_sizes(train), "shard")
     ranked = ranked.filter(F.col("position") < n_draws)
     last_epoch = (F.lit(n_draws - 1) - F.col("position")) / F.col("size")
     return ranked.select(
@@ -67,7 +71,8 @@ def batch_schedule(
     epochs = F.sequence(F.lit(0), F.ceil(F.lit(needed) / F.col("size")).cast("int") - 1)
     expanded = sized.select("shard", "size", "example_id", F.explode(epochs).alias("epoch"))
     keyed = expanded.withColumn("_key", keyed_hash(seed, "batch", F.col("epoch"), F.col("example_id")))
-    keyed = keyed.withColumn("bucket", F.shiftright(F.col("_key"), 32 - HASH_BUCKET_BITS).cast("int"))
+    bits = (bucket_number(train, ["shard"]) - 1).bit_length()
+    keyed = keyed.withColumn("bucket", F.shiftright(F.col("_key"), 32 - bits).cast("int"))
     ranked = positions(keyed, ["shard", "epoch"], [], ["_key", "example_id"])
     draw = F.col("epoch") * F.col("size") + F.col("position")
     return (

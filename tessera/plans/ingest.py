@@ -36,7 +36,8 @@ def example_ingest(
 ) -> DataFrame:
     """Accepted examples of the incoming frames, appended to an examples store."""
     folder = run_dir(spark, "example_ingest")
-    decoded = decode_frames(read_table(spark, base, "record_frames"))
+    # decoded once: numbering, acceptance and quarantine all read the stored result
+    decoded = materialize(decode_frames(read_table(spark, base, "record_frames")), f"{folder}/decoded")
     return ing.ingest(decoded, store or f"{folder}/examples", quarantine or f"{folder}/quarantine")
 
 

@@ -110,6 +110,6 @@ def scan_files(files: DataFrame) -> DataFrame:
 def numbered_records(scanned: DataFrame) -> DataFrame:
     """The records of :func:`scan_files` with their rank in the file, from 0."""
     records = scanned.filter(F.col("payload").isNotNull()).drop("end_offset")
-    bucketed = quantile_bucket(records, ["source_file"], "byte_offset", 64)
+    bucketed = quantile_bucket(records, ["source_file"], "byte_offset")
     numbered = positions(bucketed, ["source_file"], [], ["byte_offset"], name="record_no")
     return numbered.select("source_file", "record_no", "byte_offset", "payload")
