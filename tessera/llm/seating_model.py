@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.context import materialize, run_dir, ship_package
+from tessera.context import run_dir, ship_package
 from tessera.llm.words import hash_words, split_words, text_slices
 
 #: Frequent words have the numbers 1 to 255, the end of a text 1; 0 is any other context.
@@ -194,7 +194,9 @@ def gather_shard(rows: pd.DataFrame) -> pd.DataFrame:
     known, word = np.unique(key[rare], return_inverse=True)
     tokens = key.copy()
     tokens[rare] = word + CONTEXTS
-    pairs, pair_count = np.unique(word[learns[rare]] * CONTEXTS + context[rare & learns], return_counts=True)
+    pairs = word[learns[rare]] * CONTEXTS + context[rare & learns]
+    del word
+    pairs, pair_count = np.unique(pairs, return_counts=True)
     pair_word, pair_context = pairs // CONTEXTS, pairs % CONTEXTS
     alone = pair_context == 0
     direct = np.bincount(pair_word[alone], pair_count[alone], len(known)).astype(np.int64)
@@ -219,10 +221,22 @@ def gather_shard(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([row])[[c.split()[0] for c in SHARD_SCHEMA.split(", ") if ":" not in c or "batches" in c]]
 
 
-def _seats(row) -> Seats:
+def _rows(batch: pa.RecordBatch):
+    """The rows of a batch as dictionaries, packed arrays as buffers that aren't copied."""
+    for i in range(batch.num_rows):
+        cells = {name: batch.column(name)[i] for name in batch.schema.names}
+        yield {n: c.as_buffer() if isinstance(c, pa.BinaryScalar) else c.as_py() for n, c in cells.items()}
+
+
+def _seats(row: dict) -> Seats:
     return Seats(*(np.frombuffer(row[c], np.int64) for c in ("direct", "pair_word", "pair_context", "pair_count")))
 
 
+def _numbered(values) -> pa.RecordBatch:
+    """One row per value, with its place, to be summed over shards."""
+    return pa.RecordBatch.from_arrays([pa.array(range(len(values)), pa.int32()), pa.array(np.asarray(values, float))], names=["i", "x"])
+
+
 def _replay(seats: Seats, shard: int, seed: int, history: list[Totals]):
     """The seats after each sweep so far; every sweep follows from the totals before it."""
     for i, totals in enumerate(history):
@@ -253,7 +267,10 @@ def score_texts(
     # a word and the space after it take about six characters
     shards = 1 + size // (6 * shard_tokens)
     entries = _entries(texts, frequent_words(docs), shards)
-    table = materialize(entries.groupBy("shard").applyInPandas(gather_shard, SHARD_SCHEMA), f"{work}/shards")
+    # a file of its own for each shard, so that no task has to hold several at once
+    gathered = entries.groupBy("shard").applyInPandas(gather_shard, SHARD_SCHEMA)
+    gathered.write.option("maxRecordsPerFile", 1).parquet(f"{work}/shards")
+    table = spark.read.parquet(f"{work}/shards")
 
     cells = table.select(F.explode(F.arrays_zip("frequent", "frequent_count")).alias("c")).groupBy("c.frequent").agg(F.sum("c.frequent_count"))
     grid = np.zeros((CONTEXTS, CONTEXTS), np.int64)
@@ -264,18 +281,18 @@ def score_texts(
 
     def starting(batches):
         for batch in batches:
-            for _, row in batch.iterrows():
+            for row in _rows(batch):
                 seats, customers = _seats(row), np.frombuffer(row["customers"], np.int64)
                 uses = seats.direct + np.bincount(seats.pair_word, seats.pair_count, len(seats.direct))
                 found = [*customers, *seats.sums(), *((uses == k).sum() for k in (1, 2)), (uses > 0).sum()]
-                yield pd.DataFrame({"i": range(len(found)), "x": np.array(found, float)})
+                yield _numbered(found)
 
     def summed(frame: DataFrame) -> np.ndarray:
         found = frame.groupBy("i").agg(F.sum("x").alias("x")).toPandas().sort_values("i")
         return found["x"].to_numpy()
 
     seat_columns = table.select("shard", "direct", "pair_word", "pair_context", "pair_count", "customers")
-    first = summed(seat_columns.mapInPandas(starting, "i int, x double"))
+    first = summed(seat_columns.mapInArrow(starting, "i int, x double"))
     first = first if len(first) else np.zeros(2 * CONTEXTS + 4)
     customers = first[:CONTEXTS] + grid.sum(axis=0)
     train_tokens = int(customers.sum())
@@ -294,12 +311,11 @@ def score_texts(
 
         def swept(batches, past=past):
             for batch in batches:
-                for _, row in batch.iterrows():
+                for row in _rows(batch):
                     *_, seats = _replay(_seats(row), row["shard"], seed, past)
-                    found = seats.sums()
-                    yield pd.DataFrame({"i": range(len(found)), "x": found})
+                    yield _numbered(seats.sums())
 
-        sums = summed(seat_columns.mapInPandas(swept, "i int, x double"))
+        sums = summed(seat_columns.mapInArrow(swept, "i int, x double"))
         *_, seats = _replay(common(), -1, seed, past)
         history.append(totals_of(sums if len(sums) else np.zeros(CONTEXTS + 1), seats))
 
@@ -314,50 +330,57 @@ def score_texts(
 
     def score(batches):
         for batch in batches:
-            for _, row in batch.iterrows():
+            for row in _rows(batch):
                 yield from score_shard(row)
 
     def score_shard(row):
         seats = _seats(row)
-        token = np.frombuffer(row["words"], np.uint32).astype(np.int64)
-        context = np.frombuffer(row["contexts"], np.uint8).astype(np.int64)
         uses = seats.direct + np.bincount(seats.pair_word, seats.pair_count, len(seats.direct))
-        rare = token >= CONTEXTS
-        rare_word, rare_context = token[rare] - CONTEXTS, context[rare]
+        base = np.log10(np.concatenate([frequent_uses, uses]) + 1)
         pairs = seats.pair_word * CONTEXTS + seats.pair_context
-        wanted = rare_word * CONTEXTS + rare_context
-        at = np.minimum(np.searchsorted(pairs, wanted), max(0, len(pairs) - 1))
-        met = pairs[at] == wanted if len(pairs) else np.zeros(len(wanted), bool)
-        share = np.zeros(len(wanted))
+        parents, fresh, own_tables = [], [], np.zeros(len(pairs))
         for i, _ in enumerate(_replay(seats, row["shard"], seed, history[:-1])):
             if i >= burn_in:
                 after = history[i + 1]
-                share += after.parent_share(seats.at_parent())[rare_word] * after.fresh()[rare_context] / samples
-                share[met] += seats.pair_share(after)[at[met]] / samples
-        p = np.empty(len(token))
-        p[rare], p[~rare] = share, frequent[token[~rare], context[~rare]]
-        n = np.concatenate([frequent_uses, uses])[token]
-        doc = np.frombuffer(row["docs"], np.uint16) % HELD_OUT
-        start = 0
+                parents.append(after.parent_share(seats.at_parent()))
+                fresh.append(after.fresh())
+                own_tables += seats.pair_share(after)
+
+        def probability(token: np.ndarray, context: np.ndarray) -> np.ndarray:
+            p, rare = np.empty(len(token)), token >= CONTEXTS
+            p[~rare] = frequent[token[~rare], context[~rare]]
+            word, place = token[rare].astype(np.int64) - CONTEXTS, context[rare]
+            share = sum(parent[word] * new[place] for parent, new in zip(parents, fresh))
+            if len(pairs):
+                wanted = word * CONTEXTS + place
+                at = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
+                share += np.where(pairs[at] == wanted, own_tables[at], 0)
+            p[rare] = share / samples
+            return p
+
+        tokens, contexts = np.frombuffer(row["words"], np.uint32), np.frombuffer(row["contexts"], np.uint8)
+        docs_of, start = np.frombuffer(row["docs"], np.uint16), 0
         for part in row["batches"]:
             own = slice(start, start + part["n"])
             start += part["n"]
-            present, place = np.unique(doc[own], return_inverse=True)
-            add = lambda x: np.bincount(place, x[own], len(present)).tobytes()
-            sums = [present.tobytes(), add(n > 0), add(np.log10(n + 1)), add(np.log10(p))]
-            yield pd.DataFrame([[part["batch"], *sums, part["doc_ids"], part["n_tokens"], part["held_out"]]], columns=PART_NAMES)
+            present, place = np.unique(docs_of[own] % HELD_OUT, return_inverse=True)
+            add = lambda x: np.bincount(place, x, len(present)).astype(np.float32).tobytes()
+            values = base[tokens[own]]
+            sums = [present.tobytes(), add(values > 0), add(values), add(np.log10(probability(tokens[own], contexts[own])))]
+            cells = [part["batch"], *sums, part["doc_ids"], part["n_tokens"], part["held_out"]]
+            yield pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip(cells, PART_TYPES)], names=PART_NAMES)
 
     def finish(parts: pd.DataFrame) -> pd.DataFrame:
         info = parts[parts["doc_ids"].notna()].iloc[0]
         join = lambda column, kind: np.frombuffer(b"".join(parts[column]), kind)
         place, n_tokens = join("docs", np.uint16), np.array(info["n_tokens"])
-        add = lambda column: np.bincount(place, join(column, np.float64), len(n_tokens))
+        add = lambda column: np.bincount(place, join(column, np.float32), len(n_tokens))
         return pd.DataFrame(
             {
                 "doc_id": pd.array([None if pd.isna(i) else int(i) for i in info["doc_ids"]], "Int64"),
                 "held_out": np.array(info["held_out"], bool),
                 "n_tokens": n_tokens,
-                "n_known": add("known").astype(np.int64),
+                "n_known": np.rint(add("known")).astype(np.int64),
                 "train_tokens": train_tokens,
                 "base_score": add("base") - n_tokens * np.log10(train_tokens + dishes + 1),
                 "score": add("score"),
@@ -365,7 +388,7 @@ def score_texts(
         )
 
     parts = table.select("shard", "direct", "pair_word", "pair_context", "pair_count", "words", "docs", "contexts", "batches")
-    parts = parts.mapInPandas(score, PART_SCHEMA)
+    parts = parts.mapInArrow(score, PART_SCHEMA)
     return parts.groupBy("batch").applyInPandas(
         finish,
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
@@ -373,4 +396,5 @@ def score_texts(
 
 
 PART_NAMES = ["batch", "docs", "known", "base", "score", "doc_ids", "n_tokens", "held_out"]
+PART_TYPES = [pa.int64(), *[pa.binary()] * 4, *ENTRY_TYPES[-3:]]
 PART_SCHEMA = f"batch long, docs binary, known binary, base binary, score binary, {INFO}"
