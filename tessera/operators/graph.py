@@ -50,7 +50,10 @@ def graph_vertices(
 
 
 def triplets(edges: DataFrame, graph: DataFrame) -> DataFrame:
-    """One row per edge with the name and role of both endpoints."""
+    """One row per edge with the name and role of both endpoints.
+
+    The people who take part in many relations are found on the relations themselves.
+    """
     people = graph.select("id", "name", "role")
     with_src = keyed_lookup(
         edges.select("src", "rel", "dst"),
@@ -63,6 +66,7 @@ def triplets(edges: DataFrame, graph: DataFrame) -> DataFrame:
         people.withColumnRenamed("name", "dst_name").withColumnRenamed("role", "dst_role"),
         "dst",
         "id",
+        hot=hot_keys(edges, "dst", 0.001),
     )
     return both.select("src", "src_name", "src_role", "rel", "dst", "dst_name", "dst_role")
 

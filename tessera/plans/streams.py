@@ -21,7 +21,7 @@ def stream_source(base: str, name: str) -> str:
 
 
 def stream_example_ingest(
-    spark: SparkSession, base: str, folder: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, base: str, folder: str | None = None, files_per_trigger: int = 1000
 ) -> DataFrame:
     """Accepted examples of the frame files, ingested as a stream."""
     folder = folder or run_dir(spark, "stream_example_ingest")

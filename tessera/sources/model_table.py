@@ -1,75 +1,48 @@
 """A model table keyed by feature that is updated by keyed merges instead of rewrites.
 
-Rows are hash-partitioned on disk into ``bucket=<b>`` folders. A merge finds the features
-whose weight changed, appeared or disappeared, and rewrites only the buckets holding them
-(dynamic partition overwrite); all other buckets stay as they are. A bucket left without
-features keeps one marker row with a null feature, which readers skip.
+The table is a base and a log of changes. A merge appends only the features whose weight
+changed, appeared or disappeared (with a null weight); a reader takes each feature's newest
+entry. Entries count once their write is committed, so a merge that fails halfway changes
+nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(feature: Column, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(feature), F.lit(n_buckets)).cast("int")
+from tessera.context import materialize
+from tessera.sources import snapshots
 
 
-def create(model: DataFrame, path: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write ``model (feature, weight)`` as a new bucketed table at ``path``."""
-    (
-        model.select("feature", F.col("weight").cast("double").alias("weight"))
-        .withColumn("bucket", bucket_of(F.col("feature"), n_buckets))
-        .repartition("bucket")
-        .write.mode("errorifexists")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+def create(model: DataFrame, path: str) -> None:
+    """Write ``model (feature, weight)`` as a new table at ``path``."""
+    snapshots.write_version(model.select("feature", F.col("weight").cast("double").alias("weight")), path, 0)
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
     """The table's rows as ``(feature, weight)``."""
-    return spark.read.parquet(path).filter(F.col("feature").isNotNull()).select("feature", "weight")
+    newest = snapshots.read_committed(spark, path).groupBy("feature").agg(F.max_by("weight", "version").alias("weight"))
+    return newest.filter(F.col("weight").isNotNull())
 
 
-def merge(
-    target: DataFrame, path: str, staging: str, n_buckets: int = DEFAULT_BUCKETS
-) -> int:
-    """Make the table at ``path`` equal ``target (feature, weight)``; returns buckets rewritten.
+def merge(target: DataFrame, path: str, staging: str) -> int:
+    """Make the table at ``path`` equal ``target (feature, weight)``; returns features changed.
 
     Features whose weight changed are updated, new features inserted and missing ones
-    deleted. Repeating a merge with the same target rewrites nothing.
+    deleted. Repeating a merge with the same target writes nothing. ``staging`` must be a
+    folder that nothing else uses.
     """
     spark = target.sparkSession
-    current = spark.read.parquet(path).filter(F.col("feature").isNotNull())
-    wanted = target.select("feature", F.col("weight").cast("double").alias("weight")).withColumn(
-        "bucket", bucket_of(F.col("feature"), n_buckets)
-    )
+    wanted = target.select("feature", F.col("weight").cast("double").alias("new"))
     changed = (
-        current.alias("c")
-        .join(wanted.alias("w"), "feature", "full")
-        .filter(~F.col("c.weight").eqNullSafe(F.col("w.weight")))
-        .select(F.coalesce(F.col("c.bucket"), F.col("w.bucket")).alias("bucket"))
-        .distinct()
-    )
-    buckets = sorted(r[0] for r in changed.collect())
-    if not buckets:
-        return 0
-    markers = spark.createDataFrame([(None, None, b) for b in buckets], "feature bigint, weight double, bucket int")
-    rewritten = wanted.filter(F.col("bucket").isin(buckets)).unionByName(markers)
-    staged = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
-    rewritten.write.parquet(staged)
-    (
-        spark.read.parquet(staged)
-        .repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
+        read(spark, path)
+        .join(wanted, "feature", "full")
+        .filter(~F.col("weight").eqNullSafe(F.col("new")))
+        .select("feature", F.col("new").alias("weight"))
     )
-    return len(buckets)
+    changed = materialize(changed, staging, mode="errorifexists")
+    n = changed.count()
+    if n:
+        snapshots.write_version(changed, path, max(snapshots.committed_versions(spark, path)) + 1)
+    return n

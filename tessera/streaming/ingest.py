@@ -39,7 +39,7 @@ def store_batch(batch: DataFrame, batch_id: int, store: str) -> None:
 
 
 def start(
-    spark: SparkSession, source: str, store: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession, source: str, store: str, checkpoint: str, files_per_trigger: int = 1000
 ):
     """Start the ingest stream over the frame files at ``source`` (a folder or glob)."""
     frames = (

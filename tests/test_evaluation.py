@@ -63,15 +63,17 @@ def test_uncommitted_write_is_invisible(spark):
 def test_model_merge_is_idempotent_and_keyed(spark):
     path = _scratch(spark)
     old = spark.createDataFrame([(f, float(f)) for f in range(200)], "feature bigint, weight double")
-    model_table.create(old, f"{path}/t", n_buckets=16)
+    model_table.create(old, f"{path}/t")
     new = old.filter(F.col("feature") != 5).withColumn(
         "weight", F.when(F.col("feature") == 7, F.lit(-7.0)).otherwise(F.col("weight"))
     ).unionByName(spark.createDataFrame([(500, 5.0)], "feature bigint, weight double"))
-    rewritten = model_table.merge(new, f"{path}/t", f"{path}/s", n_buckets=16)
-    assert 1 <= rewritten <= 3
+    rewritten = model_table.merge(new, f"{path}/t", f"{path}/s1")
+    assert rewritten == 3
     got = {r.feature: r.weight for r in model_table.read(spark, f"{path}/t").collect()}
     assert got == {r.feature: r.weight for r in new.collect()}
-    assert model_table.merge(new, f"{path}/t", f"{path}/s", n_buckets=16) == 0
+    assert model_table.merge(new, f"{path}/t", f"{path}/s2") == 0
+    entries = snapshots.read_committed(spark, f"{path}/t").count()
+    assert entries == 203  # the 200 rows written first and one for each change
 
 
 def test_error_log_keeps_earlier_lines(spark):
