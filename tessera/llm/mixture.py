@@ -145,7 +145,8 @@ def mix_sources(
         "pattern array<string>, whole int, bar long",
     )
     extra = F.coalesce(F.col("draw") < F.col("bar"), F.lit(False)).cast("int")
-    mixed = dealt.join(chosen, dealt.sources == chosen.pattern)
+    # one row per set of sources, all of which the driver has just held
+    mixed = dealt.join(F.broadcast(chosen), dealt.sources == chosen.pattern)
     totals = spark.createDataFrame(
         [(s, sizes[s], float(targets[s])) for s in sizes],
         "source string, source_size long, target double",

@@ -37,7 +37,7 @@ def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix with rotating source weights takes from every document."""
     mixed, totals = mixture.mix_sources(read_table(spark, folder, "documents"))
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return mixed.join(totals, mixed.sources[0].eqNullSafe(totals.source)).select(
+    return mixed.join(F.broadcast(totals), mixed.sources[0].eqNullSafe(totals.source)).select(
         "doc.doc_id", "size", "source_size", "target", taken
     )
 
