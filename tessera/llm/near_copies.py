@@ -135,15 +135,15 @@ def shared_ngrams(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def link_texts(sets: list[np.ndarray], sides: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+def link_texts(sets: list[np.ndarray], sides: np.ndarray | None, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Number of links of each set, and the first member of its linked group.
 
-    With two ``sides``, only sets on different sides are linked.
+    With ``sides``, only sets on different sides are linked, so none if one side is empty.
     """
     sizes = np.array([len(s) for s in sets])
     shared = shared_ngrams(sets)
     near = shared >= similarity * (sizes[:, None] + sizes[None, :] - shared) - 1e-9
-    if sides.any() and not sides.all():
+    if sides is not None:
         near &= sides[:, None] != sides[None, :]
     np.fill_diagonal(near, False)
     links = near.sum(axis=1)
@@ -201,6 +201,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, recall: float = 0.9995
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
+        across = rows["i"].iloc[0] != rows["j"].iloc[0]
         for _, group in rows.groupby("component"):
             grams, counts = ngram_hashes(pa.array(group["text"], pa.string()))
             sets = [np.unique(g) for g in np.split(grams, np.cumsum(counts)[:-1])]
@@ -208,7 +209,8 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, recall: float = 0.9995
             # an id that stands for several texts brings them all; each set counts once
             right = np.flatnonzero(keys == group["text_key"].to_numpy())
             right = right[np.unique(keys[right], return_index=True)[1]]
-            links, first = link_texts([sets[i] for i in right], group["side"].to_numpy(bool)[right], similarity)
+            sides = group["side"].to_numpy(bool)[right] if across else None
+            links, first = link_texts([sets[i] for i in right], sides, similarity)
             keys = keys[right]
             found.append(pd.DataFrame({"text_key": keys, "links": links, "neighbour": keys[first]})[links > 0])
         return pd.concat(found)

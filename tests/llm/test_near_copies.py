@@ -72,6 +72,17 @@ def test_equals_all_pairs(spark, edited, group_weight):
     assert found(near_copies(docs, group_weight=group_weight)) == all_pairs(edited)
 
 
+def test_blocks_without_texts_add_no_links(spark):
+    # made-up texts: five pairs, each a group of its own that is cut into more blocks than it has texts
+    word = lambda n: "".join("abcdefghij"[int(d)] for d in str(n))
+    rows = []
+    for i in range(5):
+        base = [word(1000 * i + k) for k in range(600)]
+        rows += [(2 * i, " ".join(base)), (2 * i + 1, " ".join([*base, "end"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert found(near_copies(docs, group_weight=300)) == all_pairs(rows)
+
+
 def test_whole_table(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     assert found(near_copies(docs)) == all_pairs([tuple(r) for r in docs.select("doc_id", "text").collect()])
