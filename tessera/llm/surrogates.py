@@ -35,15 +35,32 @@ SPELLING = {
 }
 
 NAME = r"[^\W\d_a-zа-яё][^\W\d_]+(?:[-'][^\W\d_]+)?"
+#: 13 to 19 digits in one run, in fours, or as 4-6-4 and 4-6-5; the check digit decides.
+CARD = (
+    r"(?<![\w.+-])(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4}(?:(?P=gap)\d{1,3})?"
+    r"|\d{4}(?P<wide>[ -])\d{6}(?P=wide)\d{4,5})(?![\w-])"
+)
+#: Numbers as 3-3-4, after + or 00 and a country code, after a national 0, as 3-2-2-2, or ten
+#: digits in one run. Nine digits as 3-3-3 are left, since amounts are written so too.
+PHONE = (
+    r"(?<![\w.+-])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    r"|\+[1-9](?:[ .()/-]{0,2}\d){6,14}|00[1-9]\d{0,2}[ .-](?:[ .()/-]{0,2}\d){6,12}"
+    r"|0[1-9](?:[ .-]?\d\d){4}|0[1-9]\d{1,3}[ /-]\d{5,8}|[6-9]\d\d(?:[ .-]\d\d){3}"
+    r"|1?[2-9]\d{9})(?![\w-]|\.\d)"
+)
+#: Country codes of one and two digits; all others have three.
+COUNTRY = re.compile("[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|...")
 ENTITY = re.compile(
     r"(?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]{0,63}@[A-Za-z0-9][A-Za-z0-9-]*(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?P<key>(?<!\w)(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w))"
     r"|(?P<secret>(?i:(?<!\w)(?:password|passwd|token|secret|api_key)\s?[=:]\s?[\"']?)[A-Za-z0-9+/_-]{8,})"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
-    r"|(?P<card>(?<![\w.-])[3-6]\d{3}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{4}(?![\w-]))"
+    rf"|(?P<card>{CARD})"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
-    r"|(?P<phone>(?<![\w.+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-]))"
+    rf"|(?P<phone>{PHONE})"
 )
+#: What may stand in digits that have the form of a card number but not its check digit.
+NO_CARD = re.compile(f"(?P<phone>{PHONE})")
 TITLED = re.compile(
     rf"(?<!\w)(?P<title>{'|'.join(sorted(MALE_TITLES + FEMALE_TITLES, key=len, reverse=True))})\.? (?P<name>{NAME}(?: {NAME})?)"
 )
@@ -113,6 +130,23 @@ def luhn_digit(digits: str) -> str:
     return str(-(odd + sum(map(int, digits[-2::-2]))) % 10)
 
 
+def is_card(found: str) -> bool:
+    """Whether the digits of ``found`` end in their check digit."""
+    digits = re.sub(r"\D", "", found)
+    return luhn_digit(digits[:-1]) == digits[-1] and digits.strip("0") != ""
+
+
+def country_digits(found: str, digits: str) -> int:
+    """How many of a phone number's digits are prefixes: a country code, 00 or a national 0."""
+    if re.search(r"\d{3}\)? ?[ .-]?\d{3}[ .-]\d{4}$", found) or digits[0] not in "0+" and found[0] != "+":
+        return max(0, len(digits) - 10)
+    if found[0] != "+" and not digits.startswith("00"):
+        return 1
+    start = 0 if found[0] == "+" else 2
+    start += COUNTRY.match(digits[start:]).end()
+    return start + (digits[start] == "0")
+
+
 def replace_value(kind: str, found: str, key: bytes) -> str:
     """The surrogate of an e-mail address, number, key or secret in the format it has."""
     if kind == "email":
@@ -136,7 +170,11 @@ def replace_value(kind: str, found: str, key: bytes) -> str:
         body = _respell(digits[1:-1] if valid else digits[1:], key, _same_kind)
         digits = digits[0] + body + (luhn_digit(digits[0] + body) if valid else "")
     elif kind == "phone":
-        # the country code and the exchange stay, so a number and its short form agree
+        # country code and exchange stay, so a number and its short form agree
+        start = country_digits(found, digits)
+        if len(digits) - start != 10:
+            left = iter(digits[: start + 1] + _respell(digits[start + 1 :], key, _same_kind))
+            return re.sub(r"\d", lambda _: next(left), found)
         area, line = digits[-10:-7], digits[-4:]
         wide = "23456789" if area[0] in "23456789" else "01"
         body = "".join(permute_slots(list(area + line), [wide, *[DIGITS] * 6], key))
@@ -209,8 +247,8 @@ def _spell_names(docs: DataFrame, key: bytes) -> tuple[int, dict[tuple[str, str]
 def replace_private_data(docs: DataFrame, key: str = "surrogates") -> DataFrame:
     """Texts with all personal data and secrets replaced by surrogates under ``key``.
 
-    Finds e-mail addresses, phone, card and social-security numbers, IPv4 addresses, access
-    keys, passwords and tokens, and names after a form of address; a name found so is also
+    Finds e-mail addresses, national and international phone numbers, card numbers with a
+    right check digit, social-security numbers, IPv4 addresses, access keys, passwords and tokens, and names after a form of address; a name found so is also
     replaced elsewhere in its document. Returns doc_id, text, n_replaced and kinds (sorted,
     each once), one row per input row. Text without such data is returned as it is, and a
     null text stays null. Other columns of ``docs`` are left out.
@@ -223,8 +261,14 @@ def replace_private_data(docs: DataFrame, key: str = "surrogates") -> DataFrame:
         kinds: list[str] = []
 
         def value(match: re.Match) -> str:
-            kinds.append(match.lastgroup if match.lastgroup != "gap" else "card")
-            return replace_value(kinds[-1], match[0], secret)
+            kind, found, rest = match.lastgroup, match[0], ""
+            if kind == "card" and not is_card(found):
+                # a short number may follow a card in fours
+                found, rest = (found[:19], found[19:]) if match["gap"] else (found, "")
+                if not rest or not is_card(found):
+                    return NO_CARD.sub(value, match[0])
+            kinds.append(kind)
+            return replace_value(kind, found, secret) + rest
 
         names = dict((word, gender) for gender, word in find_names(text))
         if names:
