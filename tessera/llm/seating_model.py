@@ -44,7 +44,7 @@ def frequent_words(docs: DataFrame) -> dict[int, int]:
                 words, _ = split_words(part.column(0))
                 n = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
                 often = np.flatnonzero(n * 1000 >= max(1, n.sum()))
-                hashes = hash_words(pa.DictionaryArray.from_arrays(pa.array(range(len(often))), words.dictionary.take(pa.array(often))))
+                hashes = hash_words(pa.DictionaryArray.from_arrays(pa.array(np.arange(len(often))), words.dictionary.take(pa.array(often))))
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n[often])], names=["word", "n"])
 
     found = docs.select("text").mapInArrow(name, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -160,7 +160,7 @@ def _entries(docs: DataFrame, frequent: dict[int, int], shards: int) -> DataFram
         first = part.column(0)[0].as_py()
         home = first % shards
         shard = np.where(own > 0, np.uint64(home), hashes % np.uint64(shards)).astype(np.int64)
-        key = np.where(own > 0, own, np.maximum(hashes >> np.uint64(32), CONTEXTS)).astype(np.uint32)
+        key = np.where(own > 0, own, np.maximum(hashes, np.uint64(CONTEXTS))).astype(np.uint64)
         order = np.argsort(shard, kind="stable")
         cuts = np.searchsorted(shard[order], np.arange(shards + 1))
         rows = []
@@ -189,10 +189,10 @@ def gather_shard(rows: pd.DataFrame) -> pd.DataFrame:
     """One shard: counts of its words and pairs in training texts, and all its tokens."""
     rows = rows.sort_values("batch")
     join = lambda column, kind: np.frombuffer(b"".join(rows[column]), kind)
-    key, doc, context = join("keys", np.uint32), join("docs", np.uint16), join("contexts", np.uint8)
+    key, doc, context = join("keys", np.uint64), join("docs", np.uint16), join("contexts", np.uint8)
     learns, rare = doc < HELD_OUT, key >= CONTEXTS
     known, word = np.unique(key[rare], return_inverse=True)
-    tokens = key.copy()
+    tokens = key.astype(np.uint32)
     tokens[rare] = word + CONTEXTS
     pairs = word[learns[rare]] * CONTEXTS + context[rare & learns]
     del word
@@ -255,7 +255,7 @@ def score_texts(
     "unknown word", in both scores. Returns one row per input row: doc_id (long), held_out,
     n_tokens, n_known, train_tokens, base_score (add-one unigrams) and score.
 
-    Words are told apart by 32 bits of a hash within their shard of about ``shard_tokens``
+    Words are told apart by a 64-bit hash and dealt to shards of about ``shard_tokens``
     tokens. Other columns of ``docs`` are left out.
     """
     spark = docs.sparkSession

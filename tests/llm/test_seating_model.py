@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tessera.llm.seating_model import Seats, Totals, score_texts, seat
@@ -46,6 +47,24 @@ def test_counts_and_held_out_gain(spark, small, shard_tokens):
     assert all(r.score < 0 for r in found.values())
 
 
+def test_words_that_share_half_a_hash_stay_apart(spark):
+    # made-up words, of which some agree in the upper 32 bits of their hash
+    words = [f"w{i}" for i in range(300_000)]
+    half = np.array([xxhash.xxh3_64_intdigest(w) >> 32 for w in words])
+    order = np.argsort(half, kind="stable")
+    same = np.flatnonzero(np.diff(half[order]) == 0)
+    assert len(same)
+    held = [i for i in range(1000) if zlib.crc32(str(i).encode()) % 7 == 2]
+    learned = [i for i in range(1000) if i not in held]
+    rows = [(learned[-1], " ".join(words[:20_000]))]
+    for n, at in enumerate(same[:10]):
+        rows += [(learned[n], words[order[at]]), (held[n], words[order[at + 1]])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r for r in score_texts(docs).collect()}
+    for i, want in plain_scores(rows).items():
+        assert found[i].n_known == want[2] and found[i].base_score == pytest.approx(want[4])
+
+
 def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
