@@ -1,41 +1,41 @@
 """Scoring text with a hierarchical Pitman-Yor language model.
 
-Every frequent word is a context with a restaurant of its own; all restaurants share one
-parent, the restaurant of all words, which also serves words after rare ones. Words sit at
-tables as in the Chinese restaurant process, and each table is one customer of the parent.
-Gibbs sweeps seat the customers of one dish anew, given the seats of all others. A text's
-probability is averaged over several sweeps.
-
-Words are dealt by hash to shards of bounded size, a shard per row of a stored table. Only
-totals per restaurant and the seats of frequent words under frequent contexts pass through
-the driver; both have a fixed size. A shard's seats follow from the seed and those totals,
-so they are never stored, and a lost task finds the same seats again.
+Every word is a context with a restaurant of its own; all restaurants share one parent, the
+restaurant of all words. Words sit at tables as in the Chinese restaurant process, and each
+table is one customer of the parent. Gibbs sweeps seat the customers of one dish anew, given
+the seats of all others. A text's probability is averaged over several sweeps.
+
+Pairs of a word and its context are counted in shards of bounded size: by word, and those of
+frequent words by context too. After every sweep, each shard sends its sums by word and by
+context to the shards that add them up, and gets back the totals of the words it holds. Only
+five numbers about the whole corpus pass through the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.context import run_dir, ship_package
+from tessera.context import materialize, run_dir, ship_package
 from tessera.llm.words import hash_words, split_words, text_slices
 
-#: Frequent words have the numbers 1 to 255, the end of a text 1; 0 is any other context.
-CONTEXTS = 256
-END = 1
-HELD_OUT = 1 << 15
+#: Stands for the hash of the text end, which is also the context of a text's first word.
+END = np.uint64(0)
 STRENGTH = 1.0
 
 
-def frequent_words(docs: DataFrame) -> dict[int, int]:
-    """Numbers from 2 for the hashes of the most frequent words.
+def frequent_words(docs: DataFrame) -> np.ndarray:
+    """Hashes of the words that make up a thousandth of the corpus or more, and the text end.
 
-    A part of the corpus names the words that make up a thousandth of it or more.
+    A part of the corpus names those that make up a thousandth of it. They only decide how
+    pairs are dealt to shards, so a few too many do no harm.
     """
 
     def name(batches):
@@ -48,8 +48,8 @@ def frequent_words(docs: DataFrame) -> dict[int, int]:
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n[often])], names=["word", "n"])
 
     found = docs.select("text").mapInArrow(name, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = found.orderBy(F.desc("n"), "word").limit(CONTEXTS - 2).collect()
-    return {r.word & (2**64 - 1): i + 2 for i, r in enumerate(top)}
+    top = found.orderBy(F.desc("n"), "word").limit(1000).collect()
+    return np.array([int(END), *(r.word & (2**64 - 1) for r in top)], np.uint64)
 
 
 def seat(counts: np.ndarray, mass: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
@@ -99,7 +99,7 @@ class Totals:
 
 @dataclass
 class Seats:
-    """Words with their customers from rare contexts, and (word, context) pairs with counts."""
+    """(word, context) pairs with counts, and customers whom other shards send to the parent."""
 
     direct: np.ndarray
     pair_word: np.ndarray
@@ -118,130 +118,152 @@ class Seats:
         mass = (STRENGTH + totals.discount * totals.tables[self.pair_context]) * share
         self.tables = seat(self.pair_count, mass, totals.discount, np.random.default_rng(seed))
 
-    def sums(self) -> np.ndarray:
-        """Tables of each restaurant, then the customers at the parent."""
-        tables = np.bincount(self.pair_context, self.tables, CONTEXTS)
-        return np.append(tables, self.at_parent().sum())
-
     def pair_share(self, totals: Totals) -> np.ndarray:
         """Probability of the pairs' dishes at the tables of their own restaurant."""
         left = np.maximum(self.pair_count - totals.discount * self.tables, 0)
         return left / (STRENGTH + totals.customers[self.pair_context])
 
 
-def _entries(docs: DataFrame, frequent: dict[int, int], shards: int) -> DataFrame:
-    """Words of all texts: for each batch of documents and shard, one row of packed arrays.
+INFO = "tokens binary, doc_ids array<long>, n_tokens array<long>, held_out array<boolean>"
+INFO_TYPES = [pa.binary(), *[pa.list_(t) for t in (pa.int64(), pa.int64(), pa.bool_())]]
+ENTRY_SCHEMA = f"shard long, batch long, words binary, contexts binary, counts binary, {INFO}"
+ENTRY_NAMES = [c.split()[0] for c in ENTRY_SCHEMA.split(", ")]
+ENTRY_TYPES = [pa.int64(), pa.int64(), *[pa.binary()] * 3, *INFO_TYPES]
+PAIRS = ["words", "contexts", "pair_word", "pair_context", "pair_count"]
+SHARD_SCHEMA = (
+    f"shard long, {', '.join(f'{c} binary' for c in PAIRS)}, entries binary, "
+    f"batches array<struct<batch: long, n: long, {', '.join(c.replace(' ', ': ', 1) for c in INFO.split(', '))}>>"
+)
+#: Sums on their way from ``shard`` to ``home`` or back; home -1 is the shard's own state.
+SUMS_SCHEMA = "shard long, home long, by_word boolean, keys binary, sums binary"
+PART_SCHEMA = f"shard long, batch long, uses binary, score binary, {INFO}"
+
+
+def _entries(docs: DataFrame, frequent: np.ndarray, shards: int) -> DataFrame:
+    """For each batch of documents and shard, one row with the batch's distinct pairs there.
 
-    Frequent words go to a shard of their batch, so that none gathers them all.
+    One of a batch's rows also has its documents, with the place of each token's pair.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def pack(batches):
-        numbers = shared.value
         for batch in batches:
             for part in text_slices(batch, 2):
-                for start in range(0, part.num_rows, HELD_OUT - 1):
-                    yield from pack_part(part.slice(start, HELD_OUT - 1), numbers)
+                yield pack_part(part)
 
-    def pack_part(part, numbers):
+    def pack_part(part):
         words, lengths = split_words(part.column(2))
-        hashes = hash_words(words)
-        number = np.array([numbers.get(h, 0) for h in hashes.tolist()], np.uint8)
+        hashes = np.append(np.maximum(hash_words(words), np.uint64(1)), END)
+        n = len(hashes)
         # the end of each text is one more token, and the context of the text's first word
         ends = np.cumsum(lengths + 1) - 1
-        token = np.full(len(words) + len(lengths), -1)
+        token = np.full(len(words) + len(lengths), n - 1)
         token[np.delete(np.arange(len(token)), ends)] = words.indices.to_numpy()
-        own = np.where(token >= 0, np.append(number, END)[token], END).astype(np.uint8)
-        context = np.append(np.uint8(END), own[:-1])
-        doc = np.repeat(np.arange(part.num_rows), lengths + 1)
-        held = part.column(3).to_numpy(zero_copy_only=False)
-        doc = (doc + HELD_OUT * held[doc]).astype(np.uint16)
-        hashes = np.append(hashes, np.uint64(0))[token]
-        first = part.column(0)[0].as_py()
-        home = first % shards
-        shard = np.where(own > 0, np.uint64(home), hashes % np.uint64(shards)).astype(np.int64)
-        key = np.where(own > 0, own, np.maximum(hashes, np.uint64(CONTEXTS))).astype(np.uint64)
+        held = part.column(3).to_numpy(zero_copy_only=False).astype(bool)
+        pairs, pair = np.unique(token * n + np.append(n - 1, token[:-1]), return_inverse=True)
+        count = np.bincount(pair, np.repeat(~held, lengths + 1), len(pairs)).astype(np.uint32)
+        word, context = hashes[pairs // n], hashes[pairs % n]
+        spread = np.isin(hashes, shared.value)[pairs // n]
+        shard = ((word ^ np.where(spread, context, END)) % np.uint64(shards)).astype(np.int64)
         order = np.argsort(shard, kind="stable")
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order))
         cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+        first = part.column(0)[0].as_py()
+        info = (place[pair].tobytes(), part.column(1).to_pylist(), (lengths + 1).tolist(), held.tolist())
         rows = []
-        for s in np.flatnonzero((np.diff(cuts) > 0) | (np.arange(shards) == home)):
+        for s in np.flatnonzero(np.diff(cuts)):
             take = order[cuts[s] : cuts[s + 1]]
-            info = (part.column(1).to_pylist(), (lengths + 1).tolist(), held.tolist()) if s == home else (None,) * 3
-            rows.append((int(s), first, key[take].tobytes(), doc[take].tobytes(), context[take].tobytes(), *info))
-        columns = [pa.array(c, t) for c, t in zip(zip(*rows), ENTRY_TYPES)]
-        yield pa.RecordBatch.from_arrays(columns, names=ENTRY_NAMES)
+            rows.append((int(s), first, *(x[take].tobytes() for x in (word, context, count)), *(info if not rows else [None] * 4)))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), ENTRY_TYPES)], names=ENTRY_NAMES)
 
     return docs.mapInArrow(pack, ENTRY_SCHEMA)
 
 
-INFO = "doc_ids array<long>, n_tokens array<long>, held_out array<boolean>"
-ENTRY_SCHEMA = f"shard long, batch long, keys binary, docs binary, contexts binary, {INFO}"
-ENTRY_NAMES = ["shard", "batch", "keys", "docs", "contexts", "doc_ids", "n_tokens", "held_out"]
-ENTRY_TYPES = [pa.int64(), pa.int64(), *[pa.binary()] * 3, *[pa.list_(t) for t in (pa.int64(), pa.int64(), pa.bool_())]]
-SHARD_SCHEMA = (
-    "shard long, direct binary, pair_word binary, pair_context binary, pair_count binary, customers binary, "
-    "frequent array<int>, frequent_count array<long>, words binary, docs binary, contexts binary, "
-    f"batches array<struct<batch: long, n: long, {INFO.replace(' array', ': array')}>>"
-)
+def _join(column: pd.Series, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column), kind)
 
 
 def gather_shard(rows: pd.DataFrame) -> pd.DataFrame:
-    """One shard: counts of its words and pairs in training texts, and all its tokens."""
+    """One shard: its distinct pairs with their counts in training texts, and who asks for them."""
     rows = rows.sort_values("batch")
-    join = lambda column, kind: np.frombuffer(b"".join(rows[column]), kind)
-    key, doc, context = join("keys", np.uint64), join("docs", np.uint16), join("contexts", np.uint8)
-    learns, rare = doc < HELD_OUT, key >= CONTEXTS
-    known, word = np.unique(key[rare], return_inverse=True)
-    tokens = key.astype(np.uint32)
-    tokens[rare] = word + CONTEXTS
-    pairs = word[learns[rare]] * CONTEXTS + context[rare & learns]
-    del word
-    pairs, pair_count = np.unique(pairs, return_counts=True)
-    pair_word, pair_context = pairs // CONTEXTS, pairs % CONTEXTS
-    alone = pair_context == 0
-    direct = np.bincount(pair_word[alone], pair_count[alone], len(known)).astype(np.int64)
-    cells, cell_count = np.unique(key[learns & ~rare].astype(np.int64) * CONTEXTS + context[learns & ~rare], return_counts=True)
-    own = ~alone
-    info = [
-        {"batch": r.batch, "n": len(r.docs) // 2, "doc_ids": r.doc_ids, "n_tokens": r.n_tokens, "held_out": r.held_out}
-        for r in rows.itertuples()
-    ]
-    packed = {
-        "direct": direct,
-        "pair_word": pair_word[own].astype(np.int64),
-        "pair_context": pair_context[own].astype(np.int64),
-        "pair_count": pair_count[own].astype(np.int64),
-        "customers": np.bincount(pair_context, pair_count, CONTEXTS).astype(np.int64),
-        "words": tokens,
-        "docs": doc,
-        "contexts": context,
-    }
-    row = {"shard": rows["shard"].iloc[0], "frequent": cells, "frequent_count": cell_count, "batches": info}
-    row |= {name: values.tobytes() for name, values in packed.items()}
-    return pd.DataFrame([row])[[c.split()[0] for c in SHARD_SCHEMA.split(", ") if ":" not in c or "batches" in c]]
-
-
-def _rows(batch: pa.RecordBatch):
-    """The rows of a batch as dictionaries, packed arrays as buffers that aren't copied."""
-    for i in range(batch.num_rows):
-        cells = {name: batch.column(name)[i] for name in batch.schema.names}
-        yield {n: c.as_buffer() if isinstance(c, pa.BinaryScalar) else c.as_py() for n, c in cells.items()}
-
-
-def _seats(row: dict) -> Seats:
-    return Seats(*(np.frombuffer(row[c], np.int64) for c in ("direct", "pair_word", "pair_context", "pair_count")))
-
-
-def _numbered(values) -> pa.RecordBatch:
-    """One row per value, with its place, to be summed over shards."""
-    return pa.RecordBatch.from_arrays([pa.array(range(len(values)), pa.int32()), pa.array(np.asarray(values, float))], names=["i", "x"])
-
-
-def _replay(seats: Seats, shard: int, seed: int, history: list[Totals]):
-    """The seats after each sweep so far; every sweep follows from the totals before it."""
-    for i, totals in enumerate(history):
-        seats.sweep(totals, [seed, shard + 1, i])
-        yield seats
+    words, word = np.unique(_join(rows["words"], np.uint64), return_inverse=True)
+    contexts, context = np.unique(_join(rows["contexts"], np.uint64), return_inverse=True)
+    pairs, entries = np.unique(word * len(contexts) + context, return_inverse=True)
+    count = np.bincount(entries, _join(rows["counts"], np.uint32), len(pairs)).astype(np.int64)
+    packed = [words, contexts, pairs // len(contexts), pairs % len(contexts), count, entries.astype(np.int32)]
+    names = ["tokens", "doc_ids", "n_tokens", "held_out"]
+    info = [{"batch": r.batch, "n": len(r.counts) // 4} | {c: getattr(r, c) for c in names} for r in rows.itertuples()]
+    row = [rows["shard"].iloc[0], *(x.tobytes() for x in packed), info]
+    return pd.DataFrame([row], columns=["shard", *PAIRS, "entries", "batches"])
+
+
+def _by_home(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The shards that add up the sums of ``keys``, each with the places of its keys."""
+    home = (keys % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(home, kind="stable")
+    cuts = np.searchsorted(home[order], np.arange(shards + 1))
+    for h in np.flatnonzero(np.diff(cuts)):
+        yield int(h), order[cuts[h] : cuts[h + 1]]
+
+
+def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """Totals of the keys of one home, returned to each shard in the order in which it sent them.
+
+    A row for shard -1 has the numbers of customers, tables, words seen once, seen twice and seen.
+    """
+    _, place = np.unique(_join(rows["keys"], np.uint64), return_inverse=True)
+    sent = np.hstack([np.frombuffer(x, np.int64).reshape(2, -1) for x in rows["sums"]])
+    uses, tables = totals = np.stack([np.bincount(place, x).astype(np.int64) for x in sent])
+    cuts = np.cumsum([len(k) // 8 for k in rows["keys"]])[:-1]
+    out = rows.assign(keys=None, sums=[x.tobytes() for x in np.split(totals[:, place], cuts, axis=1)])
+    if rows["by_word"].iloc[0]:
+        numbers = np.array([uses.sum(), tables.sum(), (uses == 1).sum(), (uses == 2).sum(), (uses > 0).sum()], np.int64)
+        out.loc[len(out)] = [-1, rows["home"].iloc[0], True, None, numbers.tobytes()]
+    return out
+
+
+class Shard:
+    """A shard's seats with the totals that came in, and the probabilities summed so far."""
+
+    def __init__(self, row: pd.Series, shards: int, arrived: pd.DataFrame | None = None, numbers: tuple = ()):
+        self.number, self.shards = int(row["shard"]), shards
+        self.words, self.contexts = (np.frombuffer(row[c], np.uint64) for c in PAIRS[:2])
+        pairs = [np.frombuffer(row[c], np.int64) for c in PAIRS[2:]]
+        self.seats = Seats(np.zeros(len(self.words)), *pairs)
+        self.sum = np.zeros(len(pairs[0]), np.float32)
+        if arrived is None:
+            return
+        state = arrived[arrived["home"] == -1]
+        if len(state):
+            self.seats.tables = np.frombuffer(state["keys"].iloc[0], np.int32).astype(np.int64)
+            self.sum = np.frombuffer(state["sums"].iloc[0], np.float32)
+        totals = []
+        for by_word, keys in ((True, self.words), (False, self.contexts)):
+            replies = arrived[(arrived["home"] >= 0) & (arrived["by_word"] == by_word)].set_index("home")["sums"]
+            total = np.empty((2, len(keys)), np.int64)
+            for home, places in _by_home(keys, shards):
+                total[:, places] = np.frombuffer(replies[home], np.int64).reshape(2, -1)
+            totals.append(total)
+        (self.uses, at_parent), (customers, tables) = totals
+        self.seats.direct = at_parent - self.seats.at_parent()
+        self.totals = Totals(customers, tables, *numbers)
+
+    def add_sample(self) -> None:
+        """Add the probability of every pair under the present seats."""
+        parent, fresh = self.totals.parent_share(self.seats.at_parent()), self.totals.fresh()
+        share = parent[self.seats.pair_word] * fresh[self.seats.pair_context]
+        self.sum = (self.sum + share + self.seats.pair_share(self.totals)).astype(np.float32)
+
+    def messages(self) -> pd.DataFrame:
+        """Sums by word and by context for the shards that add them up, and the own state."""
+        seats = self.seats
+        rows = [(self.number, -1, None, seats.tables.astype(np.int32).tobytes(), self.sum.tobytes())]
+        for by_word, keys, place in ((True, self.words, seats.pair_word), (False, self.contexts, seats.pair_context)):
+            sums = np.stack([np.bincount(place, x, len(keys)).astype(np.int64) for x in (seats.pair_count, seats.tables)])
+            for home, places in _by_home(keys, self.shards):
+                rows.append((self.number, home, by_word, keys[places].tobytes(), sums[:, places].tobytes()))
+        return pd.DataFrame(rows, columns=["shard", "home", "by_word", "keys", "sums"])
 
 
 def score_texts(
@@ -271,130 +293,72 @@ def score_texts(
     gathered = entries.groupBy("shard").applyInPandas(gather_shard, SHARD_SCHEMA)
     gathered.write.option("maxRecordsPerFile", 1).parquet(f"{work}/shards")
     table = spark.read.parquet(f"{work}/shards")
-
-    cells = table.select(F.explode(F.arrays_zip("frequent", "frequent_count")).alias("c")).groupBy("c.frequent").agg(F.sum("c.frequent_count"))
-    grid = np.zeros((CONTEXTS, CONTEXTS), np.int64)
-    for cell, n in cells.collect():
-        grid[divmod(cell, CONTEXTS)] = n
-    word, context = np.nonzero(grid[:, 1:])
-    common = lambda: Seats(grid[:, 0], word, context + 1, grid[word, context + 1])
-
-    def starting(batches):
-        for batch in batches:
-            for row in _rows(batch):
-                seats, customers = _seats(row), np.frombuffer(row["customers"], np.int64)
-                uses = seats.direct + np.bincount(seats.pair_word, seats.pair_count, len(seats.direct))
-                found = [*customers, *seats.sums(), *((uses == k).sum() for k in (1, 2)), (uses > 0).sum()]
-                yield _numbered(found)
-
-    def summed(frame: DataFrame) -> np.ndarray:
-        found = frame.groupBy("i").agg(F.sum("x").alias("x")).toPandas().sort_values("i")
-        return found["x"].to_numpy()
-
-    seat_columns = table.select("shard", "direct", "pair_word", "pair_context", "pair_count", "customers")
-    first = summed(seat_columns.mapInArrow(starting, "i int, x double"))
-    first = first if len(first) else np.zeros(2 * CONTEXTS + 4)
-    customers = first[:CONTEXTS] + grid.sum(axis=0)
-    train_tokens = int(customers.sum())
-    once, twice, dishes = first[-3:]
-    discount = min(0.95, max(0.1, once / max(1.0, once + 2 * twice)))
-    dishes = int(dishes + (grid.sum(axis=1) > 0).sum())
-    own = np.where(np.arange(CONTEXTS) > 0, customers, 0)
-
-    def totals_of(sums: np.ndarray, seats: Seats) -> Totals:
-        sums = sums + seats.sums()
-        return Totals(own, sums[:CONTEXTS], sums[CONTEXTS], dishes, discount)
-
-    history = [totals_of(first[CONTEXTS : 2 * CONTEXTS + 1], common())]
-    for _ in range(burn_in + samples):
-        past = list(history)
-
-        def swept(batches, past=past):
-            for batch in batches:
-                for row in _rows(batch):
-                    *_, seats = _replay(_seats(row), row["shard"], seed, past)
-                    yield _numbered(seats.sums())
-
-        sums = summed(seat_columns.mapInArrow(swept, "i int, x double"))
-        *_, seats = _replay(common(), -1, seed, past)
-        history.append(totals_of(sums if len(sums) else np.zeros(CONTEXTS + 1), seats))
-
-    frequent = np.zeros((CONTEXTS, CONTEXTS))
-    for i, seats in enumerate(_replay(common(), -1, seed, history[:-1])):
-        if i >= burn_in:
-            after = history[i + 1]
-            share = after.parent_share(seats.at_parent())[:, None] * after.fresh()
-            share[seats.pair_word, seats.pair_context] += seats.pair_share(after)
-            frequent += share / samples
-    frequent_uses = grid.sum(axis=1)
-
-    def score(batches):
-        for batch in batches:
-            for row in _rows(batch):
-                yield from score_shard(row)
-
-    def score_shard(row):
-        seats = _seats(row)
-        uses = seats.direct + np.bincount(seats.pair_word, seats.pair_count, len(seats.direct))
-        base = np.log10(np.concatenate([frequent_uses, uses]) + 1)
-        pairs = seats.pair_word * CONTEXTS + seats.pair_context
-        parents, fresh, own_tables = [], [], np.zeros(len(pairs))
-        for i, _ in enumerate(_replay(seats, row["shard"], seed, history[:-1])):
-            if i >= burn_in:
-                after = history[i + 1]
-                parents.append(after.parent_share(seats.at_parent()))
-                fresh.append(after.fresh())
-                own_tables += seats.pair_share(after)
-
-        def probability(token: np.ndarray, context: np.ndarray) -> np.ndarray:
-            p, rare = np.empty(len(token)), token >= CONTEXTS
-            p[~rare] = frequent[token[~rare], context[~rare]]
-            word, place = token[rare].astype(np.int64) - CONTEXTS, context[rare]
-            share = sum(parent[word] * new[place] for parent, new in zip(parents, fresh))
-            if len(pairs):
-                wanted = word * CONTEXTS + place
-                at = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
-                share += np.where(pairs[at] == wanted, own_tables[at], 0)
-            p[rare] = share / samples
-            return p
-
-        tokens, contexts = np.frombuffer(row["words"], np.uint32), np.frombuffer(row["contexts"], np.uint8)
-        docs_of, start = np.frombuffer(row["docs"], np.uint16), 0
+    # dealt out once, so that only sums move between the sweeps
+    pairs = table.select("shard", *PAIRS).repartition(shards, "shard").persist(StorageLevel.DISK_ONLY)
+
+    def totals_of(sent: DataFrame, step: int) -> tuple[DataFrame, np.ndarray]:
+        """What each shard gets before the next sweep, and the numbers about the corpus."""
+        added = sent.where("home >= 0").groupBy("home", "by_word").applyInPandas(add_up, SUMS_SCHEMA)
+        added = materialize(added, f"{work}/totals-{step}")
+        numbers = [np.frombuffer(r.sums, np.int64) for r in added.where("shard = -1").select("sums").collect()]
+        return added.where("shard >= 0").unionByName(sent.where("home = -1")), np.sum([np.zeros(5, np.int64), *numbers], axis=0)
+
+    def start(rows: pd.DataFrame) -> pd.DataFrame:
+        return Shard(rows.iloc[0], shards).messages()
+
+    sent = materialize(pairs.groupBy("shard").applyInPandas(start, SUMS_SCHEMA), f"{work}/sums-0")
+    arrived, (train_tokens, parent, once, twice, dishes) = totals_of(sent, 0)
+    train_tokens, dishes = int(train_tokens), int(dishes)
+    discount = float(min(0.95, max(0.1, once / max(1.0, once + 2 * twice))))
+    for step in range(1, burn_in + samples + 1):
+        numbers = (float(parent), dishes, discount)
+
+        def sweep(rows: pd.DataFrame, arrived: pd.DataFrame) -> pd.DataFrame:
+            shard = Shard(rows.iloc[0], shards, arrived, numbers)
+            if step - 1 > burn_in:
+                shard.add_sample()
+            shard.seats.sweep(shard.totals, [seed, shard.number, step])
+            return shard.messages()
+
+        both = pairs.groupBy("shard").cogroup(arrived.groupBy("shard"))
+        sent = materialize(both.applyInPandas(sweep, SUMS_SCHEMA), f"{work}/sums-{step}")
+        arrived, (_, parent, *_) = totals_of(sent, step)
+    numbers = (float(parent), dishes, discount)
+
+    def answer(rows: pd.DataFrame, arrived: pd.DataFrame) -> pd.DataFrame:
+        row = rows.iloc[0]
+        shard = Shard(row, shards, arrived, numbers)
+        shard.add_sample()
+        score = np.log10(shard.sum / samples).astype(np.float32)
+        uses, entries, start, out = shard.uses[shard.seats.pair_word], np.frombuffer(row["entries"], np.int32), 0, []
         for part in row["batches"]:
-            own = slice(start, start + part["n"])
+            own = entries[start : start + part["n"]]
             start += part["n"]
-            present, place = np.unique(docs_of[own] % HELD_OUT, return_inverse=True)
-            add = lambda x: np.bincount(place, x, len(present)).astype(np.float32).tobytes()
-            values = base[tokens[own]]
-            sums = [present.tobytes(), add(values > 0), add(values), add(np.log10(probability(tokens[own], contexts[own])))]
-            cells = [part["batch"], *sums, part["doc_ids"], part["n_tokens"], part["held_out"]]
-            yield pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip(cells, PART_TYPES)], names=PART_NAMES)
+            info = [part[c] for c in ("tokens", "doc_ids", "n_tokens", "held_out")]
+            out.append((shard.number, part["batch"], uses[own].tobytes(), score[own].tobytes(), *info))
+        return pd.DataFrame(out, columns=[c.split()[0] for c in PART_SCHEMA.split(", ")])
 
     def finish(parts: pd.DataFrame) -> pd.DataFrame:
-        info = parts[parts["doc_ids"].notna()].iloc[0]
-        join = lambda column, kind: np.frombuffer(b"".join(parts[column]), kind)
-        place, n_tokens = join("docs", np.uint16), np.array(info["n_tokens"])
-        add = lambda column: np.bincount(place, join(column, np.float32), len(n_tokens))
+        parts = parts.sort_values("shard")
+        info = parts[parts["tokens"].notna()].iloc[0]
+        token, n_tokens = np.frombuffer(info["tokens"], np.int32), np.array(info["n_tokens"])
+        doc = np.repeat(np.arange(len(n_tokens)), n_tokens)
+        uses, score = _join(parts["uses"], np.int64), _join(parts["score"], np.float32)
+        add = lambda values: np.bincount(doc, values[token], len(n_tokens))
         return pd.DataFrame(
             {
                 "doc_id": pd.array([None if pd.isna(i) else int(i) for i in info["doc_ids"]], "Int64"),
                 "held_out": np.array(info["held_out"], bool),
                 "n_tokens": n_tokens,
-                "n_known": np.rint(add("known")).astype(np.int64),
+                "n_known": add(uses > 0).astype(np.int64),
                 "train_tokens": train_tokens,
-                "base_score": add("base") - n_tokens * np.log10(train_tokens + dishes + 1),
-                "score": add("score"),
+                "base_score": add(np.log10(uses + 1)) - n_tokens * np.log10(train_tokens + dishes + 1),
+                "score": add(score),
             }
         )
 
-    parts = table.select("shard", "direct", "pair_word", "pair_context", "pair_count", "words", "docs", "contexts", "batches")
-    parts = parts.mapInArrow(score, PART_SCHEMA)
+    parts = table.groupBy("shard").cogroup(arrived.groupBy("shard")).applyInPandas(answer, PART_SCHEMA)
     return parts.groupBy("batch").applyInPandas(
         finish,
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
-
-
-PART_NAMES = ["batch", "docs", "known", "base", "score", "doc_ids", "n_tokens", "held_out"]
-PART_TYPES = [pa.int64(), *[pa.binary()] * 4, *ENTRY_TYPES[-3:]]
-PART_SCHEMA = f"batch long, docs binary, known binary, base binary, score binary, {INFO}"

@@ -65,6 +65,16 @@ def test_words_that_share_half_a_hash_stay_apart(spark):
         assert found[i].n_known == want[2] and found[i].base_score == pytest.approx(want[4])
 
 
+def test_rare_words_are_contexts(spark):
+    # made-up texts: each of 2,000 rare words is always followed by the same other word
+    draw = np.random.default_rng(5)
+    texts = [" ".join(f"a{k} b{k}" for k in draw.integers(0, 2000, 100)) for _ in range(700)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held = [r for r in score_texts(docs, shard_tokens=30_000).collect() if r.held_out]
+    # half of the words are certain but for the discount, the others one of 2,000
+    assert sum(r.score for r in held) > 0.75 * sum(r.base_score for r in held)
+
+
 def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
@@ -77,7 +87,8 @@ def test_probabilities_of_a_context_sum_to_one():
     customers = np.append(0, grid.sum(axis=0)[1:])
     dishes = int((grid.sum(axis=1) > 0).sum())
     for i in range(3):
-        totals = Totals(customers, seats.sums()[:256], seats.sums()[256], dishes, 0.6)
+        tables = np.bincount(seats.pair_context, seats.tables, 256)
+        totals = Totals(customers, tables, seats.at_parent().sum(), dishes, 0.6)
         table = totals.parent_share(seats.at_parent()[grid.sum(axis=1) > 0]).sum() + totals.parent_share(np.zeros(1))[0]
         assert table == pytest.approx(1)
         for c in range(1, 256):
