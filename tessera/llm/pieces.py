@@ -9,17 +9,19 @@ and then looked up.
 from __future__ import annotations
 
 import heapq
+import math
 import os
+import random
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.context import ship_package
 
@@ -149,30 +151,71 @@ class TokenCounts(dict):
 
 
 class SeededPieces(dict):
-    """Piece ids per word as int32 bytes, with candidate merges dropped by a keyed hash."""
+    """Piece ids as int32 bytes and number of candidate merges, by word and the merges dropped.
 
-    def __init__(self, vocabulary: Vocabulary, dropout: float, key: int):
+    Candidates are numbered in the order in which they come up in the word.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
-        self.key = key
-        self.bar = int(dropout * 2**64)
-
-    def skip(self, piece: str, position: int) -> bool:
-        return xxhash.xxh3_64_intdigest(piece.encode(), self.key + position) < self.bar
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS // 2:
-            self.clear()
+    def spell(self, word: str, skip: Callable[[str, int], bool] | None) -> bytes:
         vocabulary, ids = self.vocabulary, []
-        for symbol in merge_symbols(word, vocabulary.ranks, self.skip if self.bar else None):
+        for symbol in merge_symbols(word, vocabulary.ranks, skip):
             if symbol in vocabulary.ids:
                 ids.append(vocabulary.ids[symbol])
             else:
                 ids.extend(vocabulary.byte_ids[b] for b in symbol.encode())
-        packed = np.array(ids, np.int32).tobytes()
-        if len(word) < 100:
-            self[word] = packed
-        return packed
+        return np.array(ids, np.int32).tobytes()
+
+    def __missing__(self, key: tuple[str, tuple[int, ...]]) -> tuple[bytes, int]:
+        if len(self) >= CACHED_WORDS // 2:
+            self.clear()
+        word, dropped = key
+        steps = count()
+        packed = self.spell(word, lambda piece, position: next(steps) in dropped)
+        self[key] = found = packed, next(steps)
+        return found
+
+    def encode(self, words: Iterable[str], gaps: Iterator[int]) -> Iterator[bytes]:
+        """Pieces of the words of one text; ``gaps`` are the merges kept between dropped ones."""
+        left = next(gaps)
+
+        def skip(piece: str, position: int) -> bool:
+            nonlocal left
+            if left:
+                left -= 1
+                return False
+            left = next(gaps)
+            return True
+
+        for word in words:
+            if len(word) >= 100:
+                yield self.spell(word, skip)
+                continue
+            packed, steps = self[word, ()]
+            if left >= steps:
+                left -= steps
+                yield packed
+                continue
+            dropped, at = (), left
+            while at < steps:
+                dropped += (at,)
+                at += 1 + next(gaps)
+                packed, steps = self[word, dropped]
+            left = at - steps
+            yield packed
+
+
+def merge_gaps(dropout: float, seed: int, doc_id: object) -> Iterator[int]:
+    """How many merges are kept before each dropped one, drawn for one document."""
+    if dropout <= 0:
+        yield from repeat(1 << 62)
+    draw = random.Random(f"{seed} {doc_id}").random
+    scale = 1 / math.log1p(-dropout) if dropout < 1 else 0.0
+    while True:
+        yield int(math.log(1.0 - draw()) * scale)
 
 
 def marked(text: str) -> str:
@@ -199,7 +242,7 @@ def count_tokens(
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(_model_bytes(model))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(shared.value)
         counts = TokenCounts(vocabulary)
         for batch in batches:
@@ -221,7 +264,7 @@ def count_tokens(
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        count, f"doc_id {id_type}, n_bytes long, n_tokens long, over_limit boolean"
+        count_batches, f"doc_id {id_type}, n_bytes long, n_tokens long, over_limit boolean"
     )
 
 
@@ -229,15 +272,13 @@ def encode_pieces(
     docs: DataFrame,
     dropout: float = 0.1,
     seed: int = 0,
-    variants: int = 2,
     model: str | None = None,
 ) -> DataFrame:
     """Piece ids of every whole text, with merges dropped at random but repeatably.
 
-    Each candidate merge that comes up is skipped with probability ``dropout``, decided by
-    a hash of the piece and its position in the word under a key. A document's key is one
-    of ``variants``, chosen by ``seed`` and the hash of its id, so that the same words are
-    cut in different ways across documents and again in the same way on a rerun. With
+    Each candidate merge that comes up is skipped with probability ``dropout``. The draws
+    follow from ``seed`` and the document's id and go on from word to word, so that a word is
+    cut in different ways within and across documents, and in the same way on a rerun. With
     dropout 0 the ids are those of the SentencePiece library.
 
     Unlike the library, a space mark (U+2581) that stands in the text itself is spelled in
@@ -250,19 +291,18 @@ def encode_pieces(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(shared.value)
-        keys = [xxhash.xxh3_64_intdigest(b"variant", seed * variants + v) >> 1 for v in range(variants)]
-        caches = [SeededPieces(vocabulary, dropout, key) for key in keys]
+        cache = SeededPieces(vocabulary)
         literal = np.array([vocabulary.byte_ids[b] for b in SPACE.encode()], np.int32).tobytes()
         for batch in batches:
             packed = []
-            for scalar, variant in zip(batch.column(1), batch.column(2).to_pylist()):
-                text, cache = scalar.as_py() or "", caches[variant]
-                parts = []
+            for scalar, doc_id in zip(batch.column(1), batch.column(0).to_pylist()):
+                text, parts = scalar.as_py() or "", []
+                gaps = merge_gaps(dropout, seed, doc_id)
                 for i, part in enumerate(text.split(SPACE)):
                     if i:
                         parts.append(literal)
                     line = part.replace(" ", SPACE) if i else marked(part)
-                    parts.extend(map(cache.__getitem__, vocabulary.words(line)))
+                    parts.extend(cache.encode(vocabulary.words(line), gaps))
                 packed.append(b"".join(parts) if text else b"")
             lengths = np.array([len(p) // 4 for p in packed], np.int32)
             ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
@@ -273,14 +313,13 @@ def encode_pieces(
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    variant = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(variants)).cast("int")
-    return docs.select("doc_id", "text", variant.alias("variant")).mapInArrow(
+    return docs.select("doc_id", "text").mapInArrow(
         encode, f"doc_id {id_type}, piece_ids array<int>, n_pieces int"
     )
 
 
 def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
-    """Texts of rows with doc_id and piece_ids: the inverse of :func:`encode_pieces`.
+    """``encoded`` with the text of its piece_ids as last column: undoes :func:`encode_pieces`.
 
     Null or empty lists give an empty text; null ids and ids outside the vocabulary fail.
     """
@@ -291,14 +330,12 @@ def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
         surfaces = load_vocabulary(shared.value).surfaces
         for batch in batches:
             texts = []
-            for scalar in batch.column(1):
+            for scalar in batch.column("piece_ids"):
                 ids = scalar.values.to_pylist() if scalar.is_valid else ()
                 texts.append(b"".join(map(surfaces.__getitem__, ids)).decode()[1:])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"]
+                [*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"]
             )
 
-    id_type = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "piece_ids").mapInArrow(
-        decode, f"doc_id {id_type}, text string"
-    )
+    encoded = encoded.drop("text")
+    return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("text", StringType())]))

@@ -56,8 +56,8 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Seeded piece ids of every document."""
-    return pieces.encode_pieces(read_table(spark, folder, "documents"))
+    """Seeded piece ids of every document, and the text that they decode to."""
+    return pieces.decode_pieces(pieces.encode_pieces(read_table(spark, folder, "documents")))
 
 
 def document_surrogates(spark: SparkSession, folder: str) -> DataFrame:

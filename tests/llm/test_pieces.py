@@ -7,7 +7,15 @@ import random
 import pytest
 import sentencepiece
 
-from tessera.llm.pieces import count_tokens, decode_pieces, default_model, encode_pieces
+from tessera.llm.pieces import (
+    SeededPieces,
+    count_tokens,
+    decode_pieces,
+    default_model,
+    encode_pieces,
+    load_vocabulary,
+    merge_gaps,
+)
 
 # Made-up texts with odd spacing, scripts, marks and the names of special tokens.
 ODD = [
@@ -71,6 +79,33 @@ def test_dropout_varies_repeats_and_decodes(docs, texts):
     assert back == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_each_use_of_a_word_is_cut_anew(spark):
+    text = " ".join(["understanding"] * 200)
+    docs = spark.createDataFrame([(i, text) for i in range(20)], "doc_id long, text string")
+    rows = decode_pieces(encode_pieces(docs, dropout=0.3)).collect()
+    assert len({tuple(r.piece_ids) for r in rows}) == 20 and {r.text for r in rows} == {text}
+    vocabulary = load_vocabulary(open(default_model(), "rb").read())
+    cuts = set(SeededPieces(vocabulary).encode(["▁understanding"] * 200, merge_gaps(0.3, 0, 1)))
+    assert len(cuts) > 10
+
+
+def test_cached_words_are_cut_as_by_single_draws():
+    vocabulary = load_vocabulary(open(default_model(), "rb").read())
+    words, pieces = ["▁understanding", "▁of", "▁international", "x" * 120] * 50, SeededPieces(vocabulary)
+    gaps = merge_gaps(0.2, 3, 7)
+    left = next(gaps)
+
+    def skip(piece, position):
+        nonlocal left
+        if left:
+            left -= 1
+            return False
+        left = next(gaps)
+        return True
+
+    assert list(pieces.encode(words, merge_gaps(0.2, 3, 7))) == [pieces.spell(w, skip) for w in words]
+
+
 def test_empty_table(docs):
     none = docs.where("false")
     assert count_tokens(none).count() == 0
