@@ -171,10 +171,11 @@ def _entries(docs: DataFrame, frequent: np.ndarray, shards: int) -> DataFrame:
         cuts = np.searchsorted(shard[order], np.arange(shards + 1))
         first = part.column(0)[0].as_py()
         info = (place[pair].tobytes(), part.column(1).to_pylist(), (lengths + 1).tolist(), held.tolist())
-        rows = []
-        for s in np.flatnonzero(np.diff(cuts)):
+        rows, present = [], np.flatnonzero(np.diff(cuts))
+        home = present[(first * 0x9E3779B97F4A7C15 % 2**64 >> 32) % len(present)]
+        for s in present:
             take = order[cuts[s] : cuts[s + 1]]
-            rows.append((int(s), first, *(x[take].tobytes() for x in (word, context, count)), *(info if not rows else [None] * 4)))
+            rows.append((int(s), first, *(x[take].tobytes() for x in (word, context, count)), *(info if s == home else [None] * 4)))
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), ENTRY_TYPES)], names=ENTRY_NAMES)
 
     return docs.mapInArrow(pack, ENTRY_SCHEMA)
@@ -187,11 +188,17 @@ def _join(column: pd.Series, kind: type) -> np.ndarray:
 def gather_shard(rows: pd.DataFrame) -> pd.DataFrame:
     """One shard: its distinct pairs with their counts in training texts, and who asks for them."""
     rows = rows.sort_values("batch")
-    words, word = np.unique(_join(rows["words"], np.uint64), return_inverse=True)
-    contexts, context = np.unique(_join(rows["contexts"], np.uint64), return_inverse=True)
-    pairs, entries = np.unique(word * len(contexts) + context, return_inverse=True)
+    words, pair = np.unique(_join(rows.pop("words"), np.uint64), return_inverse=True)
+    contexts, context = np.unique(_join(rows.pop("contexts"), np.uint64), return_inverse=True)
+    pair *= len(contexts)
+    pair += context
+    del context
+    pairs, entries = np.unique(pair, return_inverse=True)
+    del pair
+    entries = entries.astype(np.int32)
     count = np.bincount(entries, _join(rows["counts"], np.uint32), len(pairs)).astype(np.int64)
-    packed = [words, contexts, pairs // len(contexts), pairs % len(contexts), count, entries.astype(np.int32)]
+    pair_word, pair_context = (x.astype(np.int32) for x in np.divmod(pairs, len(contexts)))
+    packed = [words, contexts, pair_word, pair_context, count, entries]
     names = ["tokens", "doc_ids", "n_tokens", "held_out"]
     info = [{"batch": r.batch, "n": len(r.counts) // 4} | {c: getattr(r, c) for c in names} for r in rows.itertuples()]
     row = [rows["shard"].iloc[0], *(x.tobytes() for x in packed), info]
@@ -229,7 +236,7 @@ class Shard:
     def __init__(self, row: pd.Series, shards: int, arrived: pd.DataFrame | None = None, numbers: tuple = ()):
         self.number, self.shards = int(row["shard"]), shards
         self.words, self.contexts = (np.frombuffer(row[c], np.uint64) for c in PAIRS[:2])
-        pairs = [np.frombuffer(row[c], np.int64) for c in PAIRS[2:]]
+        pairs = [np.frombuffer(row[c], t) for c, t in zip(PAIRS[2:], (np.int32, np.int32, np.int64))]
         self.seats = Seats(np.zeros(len(self.words)), *pairs)
         self.sum = np.zeros(len(pairs[0]), np.float32)
         if arrived is None:
@@ -290,7 +297,7 @@ def score_texts(
     shards = 1 + size // (6 * shard_tokens)
     entries = _entries(texts, frequent_words(docs), shards)
     # a file of its own for each shard, so that no task has to hold several at once
-    gathered = entries.groupBy("shard").applyInPandas(gather_shard, SHARD_SCHEMA)
+    gathered = entries.repartition(shards, "shard").groupBy("shard").applyInPandas(gather_shard, SHARD_SCHEMA)
     gathered.write.option("maxRecordsPerFile", 1).parquet(f"{work}/shards")
     table = spark.read.parquet(f"{work}/shards")
     # dealt out once, so that only sums move between the sweeps
