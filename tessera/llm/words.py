@@ -23,12 +23,14 @@ def text_slices(batch: pa.RecordBatch, column: int, size: int = BATCH_BYTES) ->
         start = stop
 
 
-def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All words of the texts in one array, A-Z in lower case, and the number in each text.
+def split_words(texts: pa.Array, lower: bool = True) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words of the texts in one array, and the number in each text.
 
-    Words are runs of characters other than ASCII white space; null texts have none.
+    A-Z are in lower case unless ``lower`` is false. Words are runs of characters other than
+    ASCII white space; null texts have none.
     """
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    texts = pc.fill_null(texts, "")
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     flat = lists.flatten()
     filled = pc.greater(pc.binary_length(flat), 0)
     upto = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False))])
