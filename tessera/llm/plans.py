@@ -14,6 +14,7 @@ from tessera.llm import (
     quality,
     seating_model,
     surrogates,
+    token_links,
 )
 from tessera.sources.tables import read_table
 
@@ -68,3 +69,8 @@ def document_surrogates(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether it is longer than a 4096-token context."""
     return pieces.count_tokens(read_table(spark, folder, "documents"), limit=4096)
+
+
+def document_token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies lie over every document, and how usual their pairs are."""
+    return token_links.link_tokens(read_table(spark, folder, "documents")).drop("n_shared")
