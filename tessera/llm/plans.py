@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.llm import (
     cover_tree,
     exact_copies,
+    license_scans,
     mixture,
     near_copies,
     pieces,
@@ -74,3 +75,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_links(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies lie over every document, and how usual their pairs are."""
     return token_links.link_tokens(read_table(spark, folder, "documents")).drop("n_shared")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    return license_scans.summarize_licenses(license_scans.scan_licenses(read_table(spark, folder, "documents")))
