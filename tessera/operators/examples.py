@@ -55,9 +55,13 @@ def usable_rows(examples: DataFrame, num_features: int = NUM_FEATURES) -> DataFr
     return examples.filter(example_status(num_features) == STATUS_OK)
 
 
-def quarantine_examples(validated: DataFrame, path: str) -> None:
-    """Write the rejected rows of ``validate_examples`` output, with their status."""
-    validated.filter(F.col("status") != STATUS_OK).write.mode("overwrite").parquet(path)
+def quarantine_examples(examples: DataFrame, path: str, num_features: int = NUM_FEATURES) -> None:
+    """Write every rejected example once, with its status.
+
+    Copies have the same status, so the few rejects are found before copies are dropped.
+    """
+    judged = examples.withColumn("status", example_status(num_features))
+    dedupe_examples(judged.filter(F.col("status") != STATUS_OK)).write.mode("overwrite").parquet(path)
 
 
 def shard_split(valid: DataFrame, file_shards: DataFrame) -> DataFrame:

@@ -123,27 +123,31 @@ def length_quantiles(
 
 
 def file_profile(examples: DataFrame, status: F.Column) -> DataFrame:
-    """Per source file: rows, distinct examples, valid ones by label, entries, arrival span."""
-    per_example = examples.groupBy("example_id").agg(
+    """Per source file: rows, distinct examples, valid ones by label, entries, arrival span.
+
+    Status and length are worked out in the scan, so that no list is shuffled.
+    """
+    flat = examples.select(
+        "example_id", "source_file", "label", "arrived_at", F.size("index").alias("length"), (status == F.lit("ok")).alias("_ok")
+    )
+    per_example = flat.groupBy("example_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.first("source_file").alias("source_file"),
         F.first("label").alias("label"),
-        F.first("index").alias("index"),
-        F.first("value").alias("value"),
+        F.first("length").alias("length"),
+        F.first("_ok").alias("_ok"),
         F.min("arrived_at").alias("first_arrival"),
         F.max("arrived_at").alias("last_arrival"),
     )
-    ok = status == F.lit("ok")
     return (
-        per_example.withColumn("_ok", ok)
-        .groupBy("source_file")
+        per_example.groupBy("source_file")
         .agg(
             F.sum("copies").cast("bigint").alias("rows"),
             F.count(F.lit(1)).alias("examples"),
             F.count_if(F.col("_ok")).alias("valid"),
             F.count_if(F.col("_ok") & (F.col("label") == 1)).alias("positives"),
             F.count_if(F.col("_ok") & (F.col("label") == -1)).alias("negatives"),
-            F.coalesce(F.sum(F.when(F.col("_ok"), F.size("index"))), F.lit(0)).cast("bigint").alias("entries"),
+            F.coalesce(F.sum(F.when(F.col("_ok"), F.col("length"))), F.lit(0)).cast("bigint").alias("entries"),
             F.min("first_arrival").alias("first_arrival"),
             F.max("last_arrival").alias("last_arrival"),
         )

@@ -84,8 +84,11 @@ def fact_sentences(trips: DataFrame) -> DataFrame:
 def dangling_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Edges with an endpoint missing from ``vertices``, and which end is missing."""
     known = vertices.select("id").distinct().withColumn("_known", F.lit(True))
-    src = keyed_lookup(edges.select("src", "dst", "rel"), known.withColumnRenamed("_known", "_s"), "src", "id", "left")
-    both = keyed_lookup(src, known.withColumnRenamed("_known", "_d"), "dst", "id", "left")
+    edges = edges.select("src", "dst", "rel")
+    src = keyed_lookup(edges, known.withColumnRenamed("_known", "_s"), "src", "id", "left")
+    # popular people are counted on the edges themselves, not after the first join
+    popular = hot_keys(edges, "dst", 0.001)
+    both = keyed_lookup(src, known.withColumnRenamed("_known", "_d"), "dst", "id", "left", hot=popular)
     src_missing, dst_missing = F.col("_s").isNull(), F.col("_d").isNull()
     missing = (
         F.when(src_missing & dst_missing, F.lit("both"))
@@ -95,6 +98,29 @@ def dangling_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return both.select("src", "dst", "rel", missing.alias("missing")).filter(F.col("missing").isNotNull())
 
 
+def triangles(people: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, neighbours, triangles, clustering)`` of every row of ``people (id)``.
+
+    Each pair of neighbours is kept once, pointing from the person with fewer neighbours to the
+    one with more. Nobody then points to more than sqrt(2 * pairs) others, so that the pairs of
+    a hub's many neighbours are never formed.
+    """
+    pairs = edges.filter("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    degree = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("neighbours"))
+    ranked = pairs.join(degree.select(F.col("id").alias("a"), F.col("neighbours").alias("_na")), "a")
+    ranked = ranked.join(degree.select(F.col("id").alias("b"), F.col("neighbours").alias("_nb")), "b")
+    a, b = F.struct(F.col("_na").alias("n"), F.col("a").alias("id")), F.struct(F.col("_nb").alias("n"), F.col("b").alias("id"))
+    links = ranked.select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
+    first, second = links.withColumnRenamed("high", "u"), links.withColumnRenamed("high", "v")
+    wedges = first.join(second, "low").filter(F.col("u") < F.col("v"))
+    closed = wedges.join(links.select(F.col("low").alias("u"), F.col("high").alias("v")), ["u", "v"])
+    corners = closed.select(F.explode(F.array("low.id", "u.id", "v.id")).alias("id"))
+    counted = people.join(degree, "id", "left").join(corners.groupBy("id").agg(F.count("*").alias("triangles")), "id", "left")
+    n, t = F.coalesce("neighbours", F.lit(0)), F.coalesce("triangles", F.lit(0))
+    share = F.when(n >= 2, t / (n * (n - 1) / 2)).otherwise(0.0)
+    return counted.select("id", n.alias("neighbours"), t.alias("triangles"), share.alias("clustering"))
+
+
 def vertex_conflicts(vertices: DataFrame) -> DataFrame:
     """Ids listed with at least two distinct (name, role) pairs, and the pair kept."""
     return (

@@ -57,6 +57,32 @@ def epoch_schedule(train: DataFrame, n_draws: int = 20_000) -> DataFrame:
     )
 
 
+def shuffled_file_feed(train: DataFrame, epochs: int = 3, seed: int = 42) -> DataFrame:
+    """``(shard, draw, epoch, example_id)``: whole epochs, each with a file order of its own.
+
+    The rows of a file stay together and in order. Where a file starts in an epoch is summed
+    up on the table of files; rows only add their place in the file.
+    """
+    files = train.groupBy("shard", "source_file").agg(F.count("*").alias("_n"))
+    in_order = Window.partitionBy("shard").orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("shard")
+    files = files.select(
+        "shard", "source_file", "_n",
+        F.coalesce(F.sum("_n").over(in_order), F.lit(0)).alias("_first"),
+        F.sum("_n").over(whole).alias("_size"),
+    ).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+    drawn = Window.partitionBy("shard", "epoch").orderBy(keyed_hash(seed, "file", F.col("epoch"), F.col("source_file")), "source_file")
+    before = F.coalesce(F.sum("_n").over(drawn.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = files.select("shard", "source_file", "epoch", (F.col("epoch") * F.col("_size") + before - F.col("_first")).alias("_shift"))
+    rows = file_order_positions(train).select("shard", "source_file", "example_id", "position")
+    return rows.join(starts, ["shard", "source_file"]).select(
+        F.col("shard").cast("int").alias("shard"),
+        (F.col("position") + F.col("_shift")).cast("bigint").alias("draw"),
+        F.col("epoch").cast("int").alias("epoch"),
+        "example_id",
+    )
+
+
 def batch_schedule(
     train: DataFrame, batch_size: int = 100, n_steps: int = 200, seed: int = 42
 ) -> DataFrame:

@@ -44,6 +44,13 @@ def vertex_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return gr.vertex_conflicts(vertices)
 
 
+def graph_triangles(spark: SparkSession, base: str) -> DataFrame:
+    """How many neighbours every person has, and how many of these know each other."""
+    vertices, edges = _inputs(spark, base)
+    edges = materialize(edges.select("src", "dst"), f"{run_dir(spark, 'graph_triangles')}/edges")
+    return gr.triangles(gr.graph_vertices(vertices, _inputs(spark, base)[1]).select("id"), edges)
+
+
 def graph_components(spark: SparkSession, base: str) -> DataFrame:
     """Every person with the smallest id and the size of the group they are linked to."""
     vertices, edges = _inputs(spark, base)
@@ -100,3 +107,13 @@ counts AS (SELECT id, count(*) AS n_rows,
            FROM vertices GROUP BY id)
 SELECT c.id, c.n_rows, c.n_variants, k.name AS kept_name, k.role AS kept_role
 FROM counts c JOIN kept k USING (id) WHERE c.n_variants >= 2"""
+
+GRAPH_TRIANGLES_SQL = f"""WITH {GRAPH_CTE},
+near AS (SELECT DISTINCT src AS a, dst AS b FROM
+         (SELECT src, dst FROM edges UNION ALL SELECT dst, src FROM edges) WHERE src <> dst),
+degree AS (SELECT a, count(*) AS n FROM near GROUP BY a),
+closed AS (SELECT x.a, count(*) AS n FROM near x JOIN near y ON y.a = x.b JOIN near z ON z.a = x.a AND z.b = y.b
+           WHERE x.b < y.b GROUP BY x.a)
+SELECT id, coalesce(d.n, 0) AS neighbours, coalesce(c.n, 0) AS triangles,
+       CASE WHEN d.n >= 2 THEN coalesce(c.n, 0) / (d.n * (d.n - 1) / 2) ELSE 0.0 END AS clustering
+FROM people LEFT JOIN degree d ON d.a = id LEFT JOIN closed c ON c.a = id"""

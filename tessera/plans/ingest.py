@@ -44,7 +44,7 @@ def example_ingest(
 def record_scan(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Every sound record of the raw files; ranges that belong to none go to a gaps table."""
     folder = folder or run_dir(spark, "record_scan")
-    scanned = materialize(scan_files(read_table(spark, base, "record_files")), f"{folder}/scanned")
+    scanned = materialize(scan_files(read_table(spark, base, "record_files"), folder), f"{folder}/scanned")
     gaps = scanned.filter(F.col("payload").isNull()).drop("payload")
     gaps.write.mode("overwrite").parquet(f"{folder}/gaps")
     return numbered_records(scanned)

@@ -50,10 +50,9 @@ def example_dedupe(spark: SparkSession, base: str) -> DataFrame:
 
 def example_validate(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
     """``(example_id, status)`` for every distinct example; rejects go to a quarantine table."""
-    validated = ex.validate_examples(read_table(spark, base, "examples"), NUM_FEATURES)
-    target = quarantine or f"{run_dir(spark, 'example_validate')}/quarantine"
-    ex.quarantine_examples(validated, target)
-    return validated.select("example_id", "status")
+    examples = read_table(spark, base, "examples")
+    ex.quarantine_examples(examples, quarantine or f"{run_dir(spark, 'example_validate')}/quarantine")
+    return ex.validate_examples(examples, NUM_FEATURES).select("example_id", "status")
 
 
 def shard_split(spark: SparkSession, base: str) -> DataFrame:

@@ -19,6 +19,11 @@ def epoch_schedule(spark: SparkSession, base: str, n_draws: int = 20_000) -> Dat
     return sc.epoch_schedule(load_train(spark, base), n_draws)
 
 
+def shuffled_file_feed(spark: SparkSession, base: str, epochs: int = 3, seed: int = 42) -> DataFrame:
+    """Whole training epochs of every shard, with its files in a new order in each."""
+    return sc.shuffled_file_feed(load_train(spark, base), epochs, seed)
+
+
 def batch_schedule(
     spark: SparkSession, base: str, batch_size: int = 100, n_steps: int = 200, seed: int = 42
 ) -> DataFrame:
@@ -102,3 +107,13 @@ SELECT n.shard, n.chunk, n.feature, coalesce(m.weight, 0.0) AS weight
 FROM needed n LEFT JOIN (
   SELECT DISTINCT feature, CAST(weight AS DOUBLE) AS weight FROM weights
   WHERE version = (SELECT max(version) FROM weights)) m USING (feature)"""
+
+SHUFFLED_FILE_FEED_SQL = f"""WITH {TRAIN_CTE},
+epochs AS (SELECT unnest(range(3)) AS epoch),
+keyed AS (SELECT shard, epoch, source_file, record_no, example_id,
+                 ('0x' || substr(md5('42:file:' || epoch || ':' || source_file), 1, 8))::UBIGINT AS h
+          FROM train, epochs)
+SELECT shard::INTEGER AS shard,
+       row_number() OVER (PARTITION BY shard ORDER BY epoch, h, source_file, record_no, example_id) - 1 AS draw,
+       epoch::INTEGER AS epoch, example_id
+FROM keyed"""

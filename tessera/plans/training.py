@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera import NUM_FEATURES
 from tessera.context import materialize, run_dir
 from tessera.functions.hashing import standard_normal
 from tessera.operators import evaluation as ev
@@ -50,7 +49,7 @@ def init_weights(spark: SparkSession, base: str, kind: str = "normal", seed: int
 
 def _split(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
     if quarantine is not None:
-        ex.quarantine_examples(ex.validate_examples(read_table(spark, base, "examples"), NUM_FEATURES), quarantine)
+        ex.quarantine_examples(read_table(spark, base, "examples"), quarantine)
     return load_split(spark, base)
 
 

@@ -11,16 +11,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.context import ship_package
+from tessera.context import materialize, ship_package
 from tessera.operators.ordering import positions, quantile_bucket
 from tessera.sources.frames import _TABLE, crc32c_many, mask
 
 HEADER, TRAILER = 12, 4
 WINDOW = 1 << 16
 RUN_BYTES = 1 << 22
+RANGE_BYTES = 1 << 22
 
 Reader = Callable[[int, int], bytes]
 """Bytes of a file from an offset on, at most so many."""
@@ -83,28 +84,111 @@ def scan(read: Reader, size: int) -> Iterator[tuple[int, int, bytes | None]]:
             yield start, at, None
 
 
-def scan_files(files: DataFrame) -> DataFrame:
+def range_records(data: bytes, start: int, length: int) -> Iterator[tuple[int, int, bytes | None]]:
+    """(start, end, payload) of every sound record that starts in the first ``length`` bytes.
+
+    ``data`` begins at offset ``start`` of its file and goes on for a while after the range. A
+    record that ends beyond ``data`` has no payload yet, and only its length is known to be sound.
+    Records inside of another's payload count too.
+    """
+    for i in map(int, sound_lengths(data[: length + HEADER - 1])):
+        size = int.from_bytes(data[i : i + 8], "little")
+        end = i + HEADER + size + TRAILER
+        if end > len(data):
+            yield start + i, start + end, None
+        elif mask(crc32c_many([data[i + HEADER : end - TRAILER]]))[0] == int.from_bytes(data[end - TRAILER : end], "little"):
+            yield start + i, start + end, data[i + HEADER : end - TRAILER]
+
+
+def highest_before(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Adds the highest ``value`` of all rows of the file with a lower byte_offset, 0 at first.
+
+    Rows are compared within their ``range``; what comes from earlier ranges is worked out on a
+    table with one row per range.
+    """
+    valued = df.withColumn("_value", value)
+    per_range = valued.groupBy("source_file", "range").agg(F.max("_value").alias("_carried"))
+    earlier = Window.partitionBy("source_file").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_range.withColumn("_carried", F.max("_carried").over(earlier))
+    inside = Window.partitionBy("source_file", "range").orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, -1)
+    own = valued.withColumn("_own", F.max("_value").over(inside))
+    highest = F.coalesce(F.greatest("_own", "_carried"), F.lit(0))
+    return own.join(carried, ["source_file", "range"]).withColumn(name, highest).drop("_value", "_own", "_carried")
+
+
+def inner_records(records: DataFrame) -> DataFrame:
+    """``(source_file, byte_offset)`` of the sound records that reading from the start skips.
+
+    A record that starts after the end of all earlier ones is always read. Those up to the next
+    such record overlap; there, reading goes on at the first one after the end of the last one read.
+    """
+    reached = highest_before(records.select("source_file", "range", "byte_offset", "end_offset"), F.col("end_offset"), "reach")
+    free = F.when(F.col("byte_offset") >= F.col("reach"), F.col("byte_offset"))
+    led = highest_before(reached, free, "leader").withColumn("leader", F.coalesce(free, "leader"))
+    held = led.filter(F.col("byte_offset") < F.col("reach")).select("source_file", "leader").distinct()
+    groups = led.join(held, ["source_file", "leader"], "left_semi").groupBy("source_file", "leader").agg(
+        F.sort_array(F.collect_list(F.struct("byte_offset", "end_offset"))).alias("records")
+    )
+    skipped = F.expr(
+        "aggregate(records, named_struct('end', 0L, 'skipped', cast(array() as array<bigint>)), (s, r) -> "
+        "if(r.byte_offset >= s.end, named_struct('end', r.end_offset, 'skipped', s.skipped), "
+        "named_struct('end', s.end, 'skipped', array_append(s.skipped, r.byte_offset)))).skipped"
+    )
+    return groups.select("source_file", F.explode(skipped).alias("byte_offset"))
+
+
+def scan_files(files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """``(source_file, byte_offset, end_offset, payload)`` of all records and gaps.
 
     ``files`` has source_file and content. A gap, a byte range that belongs to no record,
-    has a null payload.
+    has a null payload. Files are cut into ranges of ``range_bytes``, which are searched apart from
+    each other; what they find is kept under ``folder`` until it is settled which records lie inside
+    of others.
     """
     ship_package(files.sparkSession)
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    sized = files.select("source_file", "content", F.length("content").cast("long").alias("size"))
+    starts = F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes).cast("long"))
+    # a second range's length of look-ahead holds most records that go across the border
+    size = F.lit(2 * range_bytes + HEADER)
+    pieces = F.transform(starts, lambda at: F.struct(at.alias("start"), F.substring("content", (at + 1).cast("int"), size).alias("data")))
+    # the outer form cuts a file once; the plain one would first cut it to see if there is anything
+    pieces = sized.filter("size > 0").select("source_file", "size", F.explode_outer(pieces).alias("p"))
+    pieces = pieces.select("source_file", "size", "p.start", "p.data").repartition("source_file", "start")
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for name, content in zip(batch["source_file"], batch["content"]):
-                data, rows = bytes(content), []
-                for start, end, payload in scan(lambda at, n: data[at : at + n], len(data)):
-                    rows.append((name, start, end, payload))
-                    if len(rows) == 10_000:
-                        yield pd.DataFrame(rows, columns=["source_file", "byte_offset", "end_offset", "payload"])
-                        rows = []
-                yield pd.DataFrame(rows, columns=["source_file", "byte_offset", "end_offset", "payload"])
-
-    return files.select("source_file", "content").mapInPandas(
-        read, "source_file string, byte_offset bigint, end_offset bigint, payload binary"
-    )
+            for name, size, start, data in batch.itertuples(index=False):
+                rows = [
+                    (name, start, at, end, payload)
+                    for at, end, payload in range_records(bytes(data), start, range_bytes)
+                    if end <= size
+                ]
+                yield pd.DataFrame(rows, columns=["source_file", "range", "byte_offset", "end_offset", "payload"])
+
+    schema = "source_file string, range bigint, byte_offset bigint, end_offset bigint, payload binary"
+    found = materialize(pieces.mapInPandas(search, schema), f"{folder}/found")
+
+    # the few records longer than the look-ahead are cut from their file one by one
+    long = found.filter(F.col("payload").isNull()).drop("payload").join(files.select("source_file", "content"), "source_file")
+    frame = F.substring("content", (F.col("byte_offset") + 1).cast("int"), (F.col("end_offset") - F.col("byte_offset")).cast("int"))
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, start, at, end, data in batch.itertuples(index=False):
+                rows = [(name, start, at, end, p) for _, _, p in range_records(bytes(data), at, 1) if p is not None]
+                yield pd.DataFrame(rows, columns=["source_file", "range", "byte_offset", "end_offset", "payload"])
+
+    checked = long.select("source_file", "range", "byte_offset", "end_offset", frame.alias("data")).mapInPandas(check, schema)
+    sound = found.filter(F.col("payload").isNotNull()).unionByName(materialize(checked, f"{folder}/long"))
+    read = sound.join(inner_records(sound), ["source_file", "byte_offset"], "left_anti")
+
+    ends = sized.select("source_file", F.lit(None).cast("long").alias("range"), "size")
+    last = read.groupBy("source_file").agg(F.max("end_offset").alias("last"))
+    tails = ends.join(last, "source_file", "left").select("source_file", F.coalesce("last", F.lit(0)).alias("byte_offset"), F.col("size").alias("end_offset"))
+    before = highest_before(read.drop("payload"), F.col("end_offset"), "reach")
+    gaps = before.select("source_file", F.col("reach").alias("byte_offset"), F.col("byte_offset").alias("end_offset"))
+    gaps = gaps.unionByName(tails).filter("byte_offset < end_offset").withColumn("payload", F.lit(None).cast("binary"))
+    return read.drop("range").select("source_file", "byte_offset", "end_offset", "payload").unionByName(gaps)
 
 
 def numbered_records(scanned: DataFrame) -> DataFrame:

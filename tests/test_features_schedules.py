@@ -13,6 +13,7 @@ EXACT = [
     (FT.top_features, FT.TOP_FEATURES_SQL, ["rank"]),
     (FT.file_profile, FT.FILE_PROFILE_SQL, ["source_file"]),
     (SC.epoch_schedule, SC.EPOCH_SCHEDULE_SQL, ["shard", "draw"]),
+    (SC.shuffled_file_feed, SC.SHUFFLED_FILE_FEED_SQL, ["shard", "draw"]),
     (SC.batch_schedule, SC.BATCH_SCHEDULE_SQL, ["shard", "step", "slot"]),
     (SC.working_set, SC.WORKING_SET_SQL, ["shard", "step", "feature"]),
     (SC.step_counter, SC.STEP_COUNTER_SQL, ["round"]),

@@ -13,6 +13,7 @@ CASES = [
     (G.graph_triplets, G.GRAPH_TRIPLETS_SQL, None),
     (G.graph_fact_sentences, G.FACT_SENTENCES_SQL, None),
     (G.dangling_edges, G.DANGLING_EDGES_SQL, None),
+    (G.graph_triangles, G.GRAPH_TRIANGLES_SQL, ["id"]),
     (G.vertex_conflicts, G.VERTEX_CONFLICTS_SQL, ["id"]),
 ]
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
+import pytest
+
+from tessera.context import run_dir
 from tessera.plans.ingest import record_scan
 from tessera.sources.frames import crc32c_many, decode_frames, decode_payload, mask
 from tessera.sources.record_files import read_record_files
-from tessera.sources.record_scan import scan
+from tessera.sources.record_scan import scan, scan_files
 from tessera.sources.tables import read_table
 
 
@@ -100,6 +104,29 @@ def test_table_scan_equals_trying_every_offset(spark, small):
     assert len(found) == len(set(found)) and set(found) == wanted
 
 
+@pytest.mark.parametrize("range_bytes", [100, 4096])
+def test_ranges_find_the_records_that_reading_in_order_finds(spark, range_bytes):
+    # Made up for the test: records across range borders, damaged and inside of each other.
+    draw = random.Random(range_bytes)
+    files = {"empty": b"", "noise": draw.randbytes(500)}
+    for name in range(6):
+        parts = []
+        for _ in range(60):
+            inner = b"".join(_frame(draw.randbytes(draw.randint(0, 30))) for _ in range(draw.randint(0, 5)))
+            frame = bytearray(_frame(draw.choice([inner, draw.randbytes(draw.randint(0, 300)), b"ab" + inner + b"c"])))
+            if draw.random() < 0.3:
+                frame[draw.randrange(len(frame))] ^= 1 << draw.randrange(8)
+            parts += [bytes(frame), draw.randbytes(draw.choice([0, 0, 0, 7, 150]))]
+        files[str(name)] = b"".join(parts)[: -draw.randint(1, 40)]
+    table = spark.createDataFrame(list(files.items()), "source_file string, content binary")
+    rows = scan_files(table, run_dir(spark, "ranges"), range_bytes).collect()
+    for name, data in files.items():
+        own = sorted((r.byte_offset, r.end_offset, r.payload) for r in rows if r.source_file == name)
+        assert [(at, bytes(p)) for at, _, p in own if p is not None] == _plain_scan(data)
+        assert [at for at, _, _ in own] == [0, *(end for _, end, _ in own)][: len(own)]
+        assert not own or own[-1][1] == len(data)
+
+
 def test_lists_in_pieces_are_joined():
     field = lambda number, body: bytes([number << 3 | 2, len(body)]) + body
     pieces = field(3, field(1, b"\5\6")) + field(3, field(1, b"\7"))
