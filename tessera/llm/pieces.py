@@ -9,17 +9,18 @@ and then looked up.
 from __future__ import annotations
 
 import heapq
-import math
 import os
-import random
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -150,10 +151,44 @@ class TokenCounts(dict):
         return n
 
 
+#: Candidate merges of a word that one number decides about; longer words draw one by one.
+LANES = 64
+#: Binary digits of the dropout probability that count.
+DIGITS = 16
+
+
+def keyed_hash(keys: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each key, whose bits all depend on all bits of the key."""
+    with np.errstate(over="ignore"):
+        x = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def dropped_merges(document: int, n: int, dropout: float, first: int = 0) -> np.ndarray:
+    """For ``n`` words of a document, from number ``first`` on, which merges are dropped.
+
+    Bit m of a word's number decides about the m-th candidate merge that comes up in it. The
+    bits of several keyed hashes are joined so that each one is set with probability
+    ``dropout``: an "or" for a binary digit 1 of the probability, an "and" for a 0.
+    """
+    if dropout >= 1:
+        return np.full(n, 2**64 - 1, np.uint64)
+    digits = round(dropout * 2**DIGITS)
+    places = np.arange(first, first + n, dtype=np.uint64) * np.uint64(DIGITS)
+    keys = places[None, :] + np.arange(DIGITS, dtype=np.uint64)[:, None]
+    with np.errstate(over="ignore"):
+        draws = keyed_hash(keys * np.uint64(0x9E3779B97F4A7C15) + np.uint64(document))
+    dropped = np.zeros(n, np.uint64)
+    for k in range(DIGITS):
+        dropped = dropped | draws[k] if digits >> k & 1 else dropped & draws[k]
+    return dropped
+
+
 class SeededPieces(dict):
-    """Piece ids as int32 bytes and number of candidate merges, by word and the merges dropped.
+    """Piece ids as int32 bytes, by word and the merges dropped in it.
 
-    Candidates are numbered in the order in which they come up in the word.
+    With them stands a number with a bit for each candidate merge that came up.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -167,55 +202,48 @@ class SeededPieces(dict):
                 ids.append(vocabulary.ids[symbol])
             else:
                 ids.extend(vocabulary.byte_ids[b] for b in symbol.encode())
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes()
 
-    def __missing__(self, key: tuple[str, tuple[int, ...]]) -> tuple[bytes, int]:
+    def __missing__(self, key: tuple[str, int]) -> tuple[bytes, int]:
         if len(self) >= CACHED_WORDS // 2:
             self.clear()
         word, dropped = key
         steps = count()
-        packed = self.spell(word, lambda piece, position: next(steps) in dropped)
-        self[key] = found = packed, next(steps)
+        packed = self.spell(word, lambda piece, position: dropped >> next(steps) & 1)
+        self[key] = found = packed, (1 << next(steps)) - 1
         return found
 
-    def encode(self, words: Iterable[str], gaps: Iterator[int]) -> Iterator[bytes]:
-        """Pieces of the words of one text; ``gaps`` are the merges kept between dropped ones."""
-        left = next(gaps)
-
-        def skip(piece: str, position: int) -> bool:
-            nonlocal left
-            if left:
-                left -= 1
-                return False
-            left = next(gaps)
-            return True
-
-        for word in words:
-            if len(word) >= 100:
-                yield self.spell(word, skip)
-                continue
-            packed, steps = self[word, ()]
-            if left >= steps:
-                left -= steps
-                yield packed
+    def encode(self, words: list[str], document: int, dropout: float) -> Iterator[bytes]:
+        """Pieces of each word of one text, whose merges are dropped by hashes of ``document``."""
+        masks = dropped_merges(document, len(words), dropout).tolist() if dropout > 0 else repeat(0)
+        for place, (word, mask) in enumerate(zip(words, masks)):
+            if len(word) > LANES // 2:
+                yield self.spell(word, self.single_draws(document, place, dropout))
                 continue
-            dropped, at = (), left
-            while at < steps:
-                dropped += (at,)
-                at += 1 + next(gaps)
-                packed, steps = self[word, dropped]
-            left = at - steps
+            packed, came_up = self[word, 0]
+            dropped = 0
+            while mask & came_up != dropped:  # a dropped merge may let others come up
+                dropped = mask & came_up
+                packed, came_up = self[word, dropped]
             yield packed
 
+    def single_draws(self, document: int, place: int, dropout: float) -> Callable[[str, int], bool]:
+        """Draws for a long word: each number decides about 64 more candidate merges."""
+        steps, masks = count(), []
+
+        def skip(piece: str, position: int) -> bool:
+            lane, bit = divmod(next(steps), LANES)
+            if lane == len(masks):
+                masks.append(int(dropped_merges(document, 1, dropout, place + (lane << 32))[0]))
+            return bool(masks[lane] >> bit & 1)
+
+        return skip
+
 
-def merge_gaps(dropout: float, seed: int, doc_id: object) -> Iterator[int]:
-    """How many merges are kept before each dropped one, drawn for one document."""
-    if dropout <= 0:
-        yield from repeat(1 << 62)
-    draw = random.Random(f"{seed} {doc_id}").random
-    scale = 1 / math.log1p(-dropout) if dropout < 1 else 0.0
-    while True:
-        yield int(math.log(1.0 - draw()) * scale)
+@lru_cache(maxsize=2)
+def seeded_pieces(model: bytes) -> SeededPieces:
+    """The pieces of all words that a Python worker has met, kept from task to task."""
+    return SeededPieces(load_vocabulary(model))
 
 
 def marked(text: str) -> str:
@@ -276,10 +304,12 @@ def encode_pieces(
 ) -> DataFrame:
     """Piece ids of every whole text, with merges dropped at random but repeatably.
 
-    Each candidate merge that comes up is skipped with probability ``dropout``. The draws
-    follow from ``seed`` and the document's id and go on from word to word, so that a word is
-    cut in different ways within and across documents, and in the same way on a rerun. With
-    dropout 0 the ids are those of the SentencePiece library.
+    Each candidate merge that comes up is skipped with probability ``dropout``, by a hash of
+    ``seed``, the document's id, the place of the word in the text and the number of the merge.
+    So a word is cut in different ways within and across documents, and in the same way on a
+    rerun. Rows with the same id that follow each other, such as the copies of a document that a
+    mix repeats, are numbered and cut differently. With dropout 0 the ids are those of the
+    SentencePiece library.
 
     Unlike the library, a space mark (U+2581) that stands in the text itself is spelled in
     bytes, so decoding gives back every text exactly. Returns doc_id, piece_ids
@@ -290,19 +320,22 @@ def encode_pieces(
     shared = docs.sparkSession.sparkContext.broadcast(_model_bytes(model))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = load_vocabulary(shared.value)
-        cache = SeededPieces(vocabulary)
+        vocabulary, cache = load_vocabulary(shared.value), seeded_pieces(shared.value)
+        previous, copy = None, 0
         literal = np.array([vocabulary.byte_ids[b] for b in SPACE.encode()], np.int32).tobytes()
         for batch in batches:
             packed = []
             for scalar, doc_id in zip(batch.column(1), batch.column(0).to_pylist()):
-                text, parts = scalar.as_py() or "", []
-                gaps = merge_gaps(dropout, seed, doc_id)
+                text, words, marks = scalar.as_py() or "", [], []
+                copy = copy + 1 if doc_id == previous else 0
+                previous = doc_id
                 for i, part in enumerate(text.split(SPACE)):
                     if i:
-                        parts.append(literal)
-                    line = part.replace(" ", SPACE) if i else marked(part)
-                    parts.extend(cache.encode(vocabulary.words(line), gaps))
+                        marks.append(len(words) + len(marks))
+                    words += vocabulary.words(part.replace(" ", SPACE) if i else marked(part))
+                parts = list(cache.encode(words, xxhash.xxh3_64_intdigest(f"{seed} {doc_id} {copy}"), dropout))
+                for at in marks:  # each space mark of the text itself
+                    parts.insert(at, literal)
                 packed.append(b"".join(parts) if text else b"")
             lengths = np.array([len(p) // 4 for p in packed], np.int32)
             ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
@@ -327,12 +360,17 @@ def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(_model_bytes(model))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        surfaces = load_vocabulary(shared.value).surfaces
+        surfaces = pa.array(load_vocabulary(shared.value).surfaces, pa.large_binary())
         for batch in batches:
-            texts = []
-            for scalar in batch.column("piece_ids"):
-                ids = scalar.values.to_pylist() if scalar.is_valid else ()
-                texts.append(b"".join(map(surfaces.__getitem__, ids)).decode()[1:])
+            lists = pc.fill_null(batch.column("piece_ids"), [])
+            pieces = surfaces.take(lists.flatten())
+            if pieces.null_count:
+                raise ValueError("a list of pieces holds a null")
+            data = memoryview(pieces.buffers()[2] or b"")
+            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
+            cuts = np.frombuffer(pieces.buffers()[1], np.int64)[ends] if len(pieces) else ends
+            # the first byte of a text is the space that encoding puts before it
+            texts = [str(data[i + 1 : j], "utf-8") for i, j in zip(cuts[:-1], cuts[1:])]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"]
             )

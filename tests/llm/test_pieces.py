@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -12,9 +13,9 @@ from tessera.llm.pieces import (
     count_tokens,
     decode_pieces,
     default_model,
+    dropped_merges,
     encode_pieces,
     load_vocabulary,
-    merge_gaps,
 )
 
 # Made-up texts with odd spacing, scripts, marks and the names of special tokens.
@@ -85,25 +86,29 @@ def test_each_use_of_a_word_is_cut_anew(spark):
     rows = decode_pieces(encode_pieces(docs, dropout=0.3)).collect()
     assert len({tuple(r.piece_ids) for r in rows}) == 20 and {r.text for r in rows} == {text}
     vocabulary = load_vocabulary(open(default_model(), "rb").read())
-    cuts = set(SeededPieces(vocabulary).encode(["▁understanding"] * 200, merge_gaps(0.3, 0, 1)))
+    cuts = set(SeededPieces(vocabulary).encode(["▁understanding"] * 200, 1, 0.3))
     assert len(cuts) > 10
 
 
+def test_copies_that_follow_each_other_are_cut_differently(spark):
+    docs = spark.createDataFrame([(7, "several understanding words " * 9)] * 3, "doc_id long, text string").coalesce(1)
+    rows = decode_pieces(encode_pieces(docs)).collect()
+    assert len({tuple(r.piece_ids) for r in rows}) == 3 and len({r.text for r in rows}) == 1
+
+
 def test_cached_words_are_cut_as_by_single_draws():
     vocabulary = load_vocabulary(open(default_model(), "rb").read())
     words, pieces = ["▁understanding", "▁of", "▁international", "x" * 120] * 50, SeededPieces(vocabulary)
-    gaps = merge_gaps(0.2, 3, 7)
-    left = next(gaps)
-
-    def skip(piece, position):
-        nonlocal left
-        if left:
-            left -= 1
-            return False
-        left = next(gaps)
-        return True
-
-    assert list(pieces.encode(words, merge_gaps(0.2, 3, 7))) == [pieces.spell(w, skip) for w in words]
+    single = [pieces.spell(w, pieces.single_draws(9, i, 0.2)) for i, w in enumerate(words)]
+    assert list(pieces.encode(words, 9, 0.2)) == single
+
+
+@pytest.mark.parametrize("dropout", [0.1, 0.5, 0.77])
+def test_merges_are_dropped_with_the_given_probability(dropout):
+    bits = np.unpackbits(dropped_merges(5, 20_000, dropout).view(np.uint8)).reshape(-1, 64)
+    assert abs(bits.mean() - dropout) < 0.003
+    assert np.abs(bits.mean(axis=0) - dropout).max() < 0.02
+    assert abs(np.corrcoef(bits[:-1, 3], bits[1:, 3])[0, 1]) < 0.03
 
 
 def test_empty_table(docs):
