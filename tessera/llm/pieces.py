@@ -29,6 +29,8 @@ from tessera.context import ship_package
 SPACE = "▁"
 CACHED_WORDS = 1_000_000
 POSITION_BITS = 32
+#: Place of a pair that is no piece, after all others.
+NEVER = 1 << 29
 #: Stands after the last symbol; no piece holds it.
 END = "\0\0"
 
@@ -62,6 +64,7 @@ class Vocabulary:
         if len(self.byte_ids) != 256:
             raise ValueError("the model has no byte pieces, so it can't keep unknown characters")
         self.ranks = rank_pieces(self.scores)
+        self.order = {piece: rank >> POSITION_BITS for piece, rank in self.ranks.items()}
         self.words = word_finder(self.ids)
 
 
@@ -128,6 +131,33 @@ def merge_symbols(
     return [s for s in symbols[:end] if s]
 
 
+def merge_short(word: str, order: dict[str, int], dropped: int) -> tuple[list[str], int]:
+    """As :func:`merge_symbols`, for words so short that the agenda can be a plain list.
+
+    ``order`` has the place of each piece by score, without room for a position. Bit m of ``dropped`` tells whether the m-th candidate merge is turned down. Returns the
+    symbols and how many candidates came up.
+    """
+    place, symbols, came_up = order.get, list(word), 0
+    agenda = [place(pair, NEVER) for pair in map(str.__add__, word, word[1:])]
+    agenda.append(NEVER)
+    while (best := min(agenda)) != NEVER:
+        left = agenda.index(best)
+        came_up += 1
+        if dropped:
+            turned_down = dropped & 1
+            dropped >>= 1
+            if turned_down:
+                agenda[left] = NEVER
+                continue
+        piece = symbols[left] = symbols[left] + symbols.pop(left + 1)
+        del agenda[left]
+        if left + 1 < len(symbols):
+            agenda[left] = place(piece + symbols[left + 1], NEVER)
+        if left:
+            agenda[left - 1] = place(symbols[left - 1] + piece, NEVER)
+    return symbols, came_up
+
+
 def count_merges(word: str, ranks: dict[str, int]) -> int:
     """How many merges the agenda makes in ``word``."""
     return len(word) - len(merge_symbols(word, ranks))
@@ -195,22 +225,19 @@ class SeededPieces(dict):
         super().__init__()
         self.vocabulary = vocabulary
 
-    def spell(self, word: str, skip: Callable[[str, int], bool] | None) -> bytes:
-        vocabulary, ids = self.vocabulary, []
-        for symbol in merge_symbols(word, vocabulary.ranks, skip):
-            if symbol in vocabulary.ids:
-                ids.append(vocabulary.ids[symbol])
-            else:
-                ids.extend(vocabulary.byte_ids[b] for b in symbol.encode())
+    def pack(self, symbols: list[str]) -> bytes:
+        ids = list(map(self.vocabulary.ids.get, symbols))
+        if None in ids:
+            byte_ids = self.vocabulary.byte_ids
+            spelled = [[i] if i is not None else [byte_ids[b] for b in s.encode()] for i, s in zip(ids, symbols)]
+            ids = [i for piece in spelled for i in piece]
         return array("i", ids).tobytes()
 
     def __missing__(self, key: tuple[str, int]) -> tuple[bytes, int]:
         if len(self) >= CACHED_WORDS // 2:
             self.clear()
-        word, dropped = key
-        steps = count()
-        packed = self.spell(word, lambda piece, position: dropped >> next(steps) & 1)
-        self[key] = found = packed, (1 << next(steps)) - 1
+        symbols, came_up = merge_short(key[0], self.vocabulary.order, key[1])
+        self[key] = found = self.pack(symbols), (1 << came_up) - 1
         return found
 
     def encode(self, words: list[str], document: int, dropout: float) -> Iterator[bytes]:
@@ -218,7 +245,8 @@ class SeededPieces(dict):
         masks = dropped_merges(document, len(words), dropout).tolist() if dropout > 0 else repeat(0)
         for place, (word, mask) in enumerate(zip(words, masks)):
             if len(word) > LANES // 2:
-                yield self.spell(word, self.single_draws(document, place, dropout))
+                draws = self.single_draws(document, place, dropout) if dropout > 0 else None
+                yield self.pack(merge_symbols(word, self.vocabulary.ranks, draws))
                 continue
             packed, came_up = self[word, 0]
             dropped = 0

@@ -16,6 +16,7 @@ from tessera.llm.pieces import (
     dropped_merges,
     encode_pieces,
     load_vocabulary,
+    merge_symbols,
 )
 
 # Made-up texts with odd spacing, scripts, marks and the names of special tokens.
@@ -98,8 +99,10 @@ def test_copies_that_follow_each_other_are_cut_differently(spark):
 
 def test_cached_words_are_cut_as_by_single_draws():
     vocabulary = load_vocabulary(open(default_model(), "rb").read())
-    words, pieces = ["▁understanding", "▁of", "▁international", "x" * 120] * 50, SeededPieces(vocabulary)
-    single = [pieces.spell(w, pieces.single_draws(9, i, 0.2)) for i, w in enumerate(words)]
+    words, pieces = ["▁understanding", "▁of", "▁international", "x" * 120, "▁aaaaaaaaa", "▁日本é"] * 50, SeededPieces(vocabulary)
+    single = [
+        pieces.pack(merge_symbols(w, vocabulary.ranks, pieces.single_draws(9, i, 0.2))) for i, w in enumerate(words)
+    ]
     assert list(pieces.encode(words, 9, 0.2)) == single
 
 
