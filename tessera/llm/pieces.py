@@ -11,10 +11,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import count, repeat
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.context import ship_package
+from tessera.llm.piece_batches import SHORT, merge_rows, pair_table
+from tessera.llm.words import text_slices
 
 SPACE = "▁"
+#: Stands for a space mark in the text itself, which no piece may take for a space.
+LITERAL = "\ud800"
 CACHED_WORDS = 1_000_000
 POSITION_BITS = 32
-#: Place of a pair that is no piece, after all others.
-NEVER = 1 << 29
 #: Stands after the last symbol; no piece holds it.
 END = "\0\0"
 
@@ -64,7 +65,6 @@ class Vocabulary:
         if len(self.byte_ids) != 256:
             raise ValueError("the model has no byte pieces, so it can't keep unknown characters")
         self.ranks = rank_pieces(self.scores)
-        self.order = {piece: rank >> POSITION_BITS for piece, rank in self.ranks.items()}
         self.words = word_finder(self.ids)
 
 
@@ -131,33 +131,6 @@ def merge_symbols(
     return [s for s in symbols[:end] if s]
 
 
-def merge_short(word: str, order: dict[str, int], dropped: int) -> tuple[list[str], int]:
-    """As :func:`merge_symbols`, for words so short that the agenda can be a plain list.
-
-    ``order`` has the place of each piece by score, without room for a position. Bit m of ``dropped`` tells whether the m-th candidate merge is turned down. Returns the
-    symbols and how many candidates came up.
-    """
-    place, symbols, came_up = order.get, list(word), 0
-    agenda = [place(pair, NEVER) for pair in map(str.__add__, word, word[1:])]
-    agenda.append(NEVER)
-    while (best := min(agenda)) != NEVER:
-        left = agenda.index(best)
-        came_up += 1
-        if dropped:
-            turned_down = dropped & 1
-            dropped >>= 1
-            if turned_down:
-                agenda[left] = NEVER
-                continue
-        piece = symbols[left] = symbols[left] + symbols.pop(left + 1)
-        del agenda[left]
-        if left + 1 < len(symbols):
-            agenda[left] = place(piece + symbols[left + 1], NEVER)
-        if left:
-            agenda[left - 1] = place(symbols[left - 1] + piece, NEVER)
-    return symbols, came_up
-
-
 def count_merges(word: str, ranks: dict[str, int]) -> int:
     """How many merges the agenda makes in ``word``."""
     return len(word) - len(merge_symbols(word, ranks))
@@ -202,8 +175,8 @@ def dropped_merges(document: int, n: int, dropout: float, first: int = 0) -> np.
     bits of several keyed hashes are joined so that each one is set with probability
     ``dropout``: an "or" for a binary digit 1 of the probability, an "and" for a 0.
     """
-    if dropout >= 1:
-        return np.full(n, 2**64 - 1, np.uint64)
+    if dropout <= 0 or dropout >= 1:
+        return np.full(n, 2**64 - 1 if dropout > 0 else 0, np.uint64)
     digits = round(dropout * 2**DIGITS)
     places = np.arange(first, first + n, dtype=np.uint64) * np.uint64(DIGITS)
     keys = places[None, :] + np.arange(DIGITS, dtype=np.uint64)[:, None]
@@ -215,62 +188,83 @@ def dropped_merges(document: int, n: int, dropout: float, first: int = 0) -> np.
     return dropped
 
 
-class SeededPieces(dict):
-    """Piece ids as int32 bytes, by word and the merges dropped in it.
-
-    With them stands a number with a bit for each candidate merge that came up.
-    """
+class SeededPieces:
+    """Piece ids of the words of many texts, with merges dropped by keyed hashes."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
         self.vocabulary = vocabulary
-
-    def pack(self, symbols: list[str]) -> bytes:
-        ids = list(map(self.vocabulary.ids.get, symbols))
-        if None in ids:
-            byte_ids = self.vocabulary.byte_ids
-            spelled = [[i] if i is not None else [byte_ids[b] for b in s.encode()] for i, s in zip(ids, symbols)]
-            ids = [i for piece in spelled for i in piece]
-        return array("i", ids).tobytes()
-
-    def __missing__(self, key: tuple[str, int]) -> tuple[bytes, int]:
-        if len(self) >= CACHED_WORDS // 2:
-            self.clear()
-        symbols, came_up = merge_short(key[0], self.vocabulary.order, key[1])
-        self[key] = found = self.pack(symbols), (1 << came_up) - 1
-        return found
-
-    def encode(self, words: list[str], document: int, dropout: float) -> Iterator[bytes]:
-        """Pieces of each word of one text, whose merges are dropped by hashes of ``document``."""
-        masks = dropped_merges(document, len(words), dropout).tolist() if dropout > 0 else repeat(0)
-        for place, (word, mask) in enumerate(zip(words, masks)):
-            if len(word) > LANES // 2:
-                draws = self.single_draws(document, place, dropout) if dropout > 0 else None
-                yield self.pack(merge_symbols(word, self.vocabulary.ranks, draws))
-                continue
-            packed, came_up = self[word, 0]
-            dropped = 0
-            while mask & came_up != dropped:  # a dropped merge may let others come up
-                dropped = mask & came_up
-                packed, came_up = self[word, dropped]
-            yield packed
-
-    def single_draws(self, document: int, place: int, dropout: float) -> Callable[[str, int], bool]:
-        """Draws for a long word: each number decides about 64 more candidate merges."""
-        steps, masks = count(), []
-
-        def skip(piece: str, position: int) -> bool:
-            lane, bit = divmod(next(steps), LANES)
-            if lane == len(masks):
-                masks.append(int(dropped_merges(document, 1, dropout, place + (lane << 32))[0]))
-            return bool(masks[lane] >> bit & 1)
-
-        return skip
+        self.pairs = pair_table(vocabulary.ids, {p: r >> POSITION_BITS for p, r in vocabulary.ranks.items()})
+
+    def encode(self, texts: list[tuple[int, list[str]]], dropout: float) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in one array, and how many each text has; a text is its hash and its words."""
+        words = [word for _, own in texts for word in own]
+        if not words:
+            return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
+        dropped = np.concatenate([dropped_merges(document, len(own), dropout) for document, own in texts])
+        characters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        starts = np.cumsum(lengths) - lengths
+        counts, found, places = np.zeros(len(words), np.int64), [], []
+        for low, high in ((0, 6), (6, 12), (12, SHORT)):  # rows of similar length
+            own = np.flatnonzero((lengths > low) & (lengths <= high))
+            symbols, counts[own] = merge_rows(characters[ragged(starts[own], lengths[own])], lengths[own], dropped[own], self.pairs)
+            found.append(symbols)
+            places.append(own)
+        ends = np.cumsum([0, *(len(own) for _, own in texts)])
+        for word in np.flatnonzero(lengths > SHORT):
+            text = int(np.searchsorted(ends, word, side="right")) - 1
+            draws = single_draws(texts[text][0], int(word - ends[text]), dropout) if dropout > 0 else None
+            left = merge_symbols(words[word], self.vocabulary.ranks, draws)
+            ids = self.vocabulary.ids
+            found.append(np.array([ids[s] if s in ids else self.pairs.n + ord(s) for s in left], np.int32))
+            counts[word] = len(left)
+            places.append(np.array([word]))
+        order = np.concatenate(places)
+        at = np.empty(len(words), np.int64)
+        at[order] = np.cumsum(counts[order]) - counts[order]
+        symbols = np.concatenate(found)[ragged(at, counts)]
+        upto = np.concatenate([[0], np.cumsum(counts)])[ends]
+        return self.spell(symbols, upto)
+
+    def spell(self, symbols: np.ndarray, upto: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the symbols: characters without a piece become their bytes."""
+        unknown = np.flatnonzero(symbols >= self.pairs.n)
+        size = np.ones(len(symbols), np.int64)
+        distinct, which = np.unique(symbols[unknown], return_inverse=True)
+        spelled = [[self.vocabulary.byte_ids[b] for b in chr(c - self.pairs.n).replace(LITERAL, SPACE).encode()] for c in distinct.tolist()]
+        size[unknown] = np.array([len(s) for s in spelled], np.int64)[which]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        ids = np.repeat(symbols, size)
+        for k in range(4):
+            longer = unknown[size[unknown] > k]
+            if len(longer):
+                digit = np.array([s[k] if k < len(s) else 0 for s in spelled], np.int32)
+                ids[ends[longer] + k] = digit[which[size[unknown] > k]]
+        return ids, np.diff(ends[upto])
+
+
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of every stretch, one stretch after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
+def single_draws(document: int, place: int, dropout: float) -> Callable[[str, int], bool]:
+    """Draws for a long word: each number decides about 64 more candidate merges."""
+    steps, masks = count(), []
+
+    def skip(piece: str, position: int) -> bool:
+        lane, bit = divmod(next(steps), LANES)
+        if lane == len(masks):
+            masks.append(int(dropped_merges(document, 1, dropout, place + (lane << 32))[0]))
+        return bool(masks[lane] >> bit & 1)
+
+    return skip
 
 
 @lru_cache(maxsize=2)
 def seeded_pieces(model: bytes) -> SeededPieces:
-    """The pieces of all words that a Python worker has met, kept from task to task."""
+    """The pairs of a serialized model, worked out once per Python worker."""
     return SeededPieces(load_vocabulary(model))
 
 
@@ -348,30 +342,22 @@ def encode_pieces(
     shared = docs.sparkSession.sparkContext.broadcast(_model_bytes(model))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, cache = load_vocabulary(shared.value), seeded_pieces(shared.value)
+        vocabulary, seeded = load_vocabulary(shared.value), seeded_pieces(shared.value)
         previous, copy = None, 0
-        literal = np.array([vocabulary.byte_ids[b] for b in SPACE.encode()], np.int32).tobytes()
         for batch in batches:
-            packed = []
-            for scalar, doc_id in zip(batch.column(1), batch.column(0).to_pylist()):
-                text, words, marks = scalar.as_py() or "", [], []
-                copy = copy + 1 if doc_id == previous else 0
-                previous = doc_id
-                for i, part in enumerate(text.split(SPACE)):
-                    if i:
-                        marks.append(len(words) + len(marks))
-                    words += vocabulary.words(part.replace(" ", SPACE) if i else marked(part))
-                parts = list(cache.encode(words, xxhash.xxh3_64_intdigest(f"{seed} {doc_id} {copy}"), dropout))
-                for at in marks:  # each space mark of the text itself
-                    parts.insert(at, literal)
-                packed.append(b"".join(parts) if text else b"")
-            lengths = np.array([len(p) // 4 for p in packed], np.int32)
-            ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
-            offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(offsets, ids), pa.array(lengths)],
-                names=["doc_id", "piece_ids", "n_pieces"],
-            )
+            for part in text_slices(batch, 1, 1 << 20):
+                texts = []
+                for text, doc_id in zip(part.column(1).to_pylist(), part.column(0).to_pylist()):
+                    copy = copy + 1 if doc_id == previous else 0
+                    previous = doc_id
+                    words = vocabulary.words(marked(text.replace(SPACE, LITERAL))) if text else []
+                    texts.append((xxhash.xxh3_64_intdigest(f"{seed} {doc_id} {copy}"), words))
+                ids, lengths = seeded.encode(texts, dropout)
+                offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32())), pa.array(lengths, pa.int32())],
+                    names=["doc_id", "piece_ids", "n_pieces"],
+                )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

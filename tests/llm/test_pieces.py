@@ -8,15 +8,16 @@ import numpy as np
 import pytest
 import sentencepiece
 
+from tessera.llm.piece_batches import merge_rows
 from tessera.llm.pieces import (
-    SeededPieces,
     count_tokens,
     decode_pieces,
     default_model,
     dropped_merges,
     encode_pieces,
-    load_vocabulary,
+    marked,
     merge_symbols,
+    seeded_pieces,
 )
 
 # Made-up texts with odd spacing, scripts, marks and the names of special tokens.
@@ -86,9 +87,9 @@ def test_each_use_of_a_word_is_cut_anew(spark):
     docs = spark.createDataFrame([(i, text) for i in range(20)], "doc_id long, text string")
     rows = decode_pieces(encode_pieces(docs, dropout=0.3)).collect()
     assert len({tuple(r.piece_ids) for r in rows}) == 20 and {r.text for r in rows} == {text}
-    vocabulary = load_vocabulary(open(default_model(), "rb").read())
-    cuts = set(SeededPieces(vocabulary).encode(["▁understanding"] * 200, 1, 0.3))
-    assert len(cuts) > 10
+    ids, sizes = seeded_pieces(open(default_model(), "rb").read()).encode([(i, ["▁understanding"]) for i in range(200)], 0.3)
+    assert len({tuple(x) for x in np.split(ids, np.cumsum(sizes)[:-1])}) > 10
+    assert len(set(dropped_merges(1, 200, 0.3) % 256)) > 50
 
 
 def test_copies_that_follow_each_other_are_cut_differently(spark):
@@ -97,13 +98,19 @@ def test_copies_that_follow_each_other_are_cut_differently(spark):
     assert len({tuple(r.piece_ids) for r in rows}) == 3 and len({r.text for r in rows}) == 1
 
 
-def test_cached_words_are_cut_as_by_single_draws():
-    vocabulary = load_vocabulary(open(default_model(), "rb").read())
-    words, pieces = ["▁understanding", "▁of", "▁international", "x" * 120, "▁aaaaaaaaa", "▁日本é"] * 50, SeededPieces(vocabulary)
-    single = [
-        pieces.pack(merge_symbols(w, vocabulary.ranks, pieces.single_draws(9, i, 0.2))) for i, w in enumerate(words)
-    ]
-    assert list(pieces.encode(words, 9, 0.2)) == single
+@pytest.mark.parametrize("dropout", [0.0, 0.1, 0.6])
+def test_rows_are_merged_as_by_the_agenda(texts, dropout):
+    seeded = seeded_pieces(open(default_model(), "rb").read())
+    words = [w for t in texts for w in seeded.vocabulary.words(marked(t or ""))][:20_000]
+    words = [w for w in words if len(w) <= 32] + ["▁aaaaaaaaaaaaaaaa", "▁日本é", "abab" * 8]
+    masks = dropped_merges(9, len(words), dropout)
+    characters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+    symbols, sizes = merge_rows(characters, np.array([len(w) for w in words]), masks, seeded.pairs)
+    ids = seeded.vocabulary.ids
+    for word, mask, own in zip(words, masks.tolist(), np.split(symbols, np.cumsum(sizes)[:-1])):
+        steps = iter(range(64))
+        plain = merge_symbols(word, seeded.vocabulary.ranks, lambda piece, at: mask >> next(steps) & 1)
+        assert [ids[s] if s in ids else seeded.pairs.n + ord(s) for s in plain] == own.tolist(), word
 
 
 @pytest.mark.parametrize("dropout", [0.1, 0.5, 0.77])
