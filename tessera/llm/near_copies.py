@@ -215,7 +215,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, recall: float = 0.9995
             found.append(pd.DataFrame({"text_key": keys, "links": links, "neighbour": keys[first]})[links > 0])
         return pd.concat(found)
 
-    linked = docs.select("doc_id", "text").join(work_items, "doc_id").groupBy("large", "pack", "i", "j")
+    linked = docs.select("doc_id", "text").join(work_items, "doc_id").drop("doc_id").groupBy("large", "pack", "i", "j")
     linked = linked.applyInPandas(compare, "text_key long, links long, neighbour long")
     linked = materialize(linked, f"{work}/links")
     classes = connected_components(linked.select(F.col("text_key").alias("a"), F.col("neighbour").alias("b")))
@@ -235,7 +235,10 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, recall: float = 0.9995
 def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each class, the one with the smallest doc_id.
 
-    Rows without doc_id stay. All columns are returned as they are.
+    Texts that share a doc_id are judged apart from each other. Rows without doc_id stay. All
+    columns are returned as they are.
     """
-    copies = near_copies(docs, **options).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    copies = near_copies(docs.select(key.alias("doc_id"), "text"), **options).where("doc_id <> class_id")
+    held = docs.select(F.struct("*").alias("doc"), key.alias("key"))
+    return held.join(copies.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("doc.*")

@@ -37,3 +37,29 @@ def test_dropping_keeps_rows_and_columns_as_they_are(spark):
     exact = drop_exact_copies(docs)
     assert {tuple(r) for r in exact.collect()} == wanted and exact.count() == 3
     assert {tuple(r) for r in drop_near_copies(exact).collect()} == wanted
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    # made-up texts: 0 and one of the texts of 1 are near copies, the other one is not
+    words = [f"w{i}" for i in range(100)]
+    rows = [(0, " ".join(words)), (1, " ".join(words[:-1])), (1, "something else " * 30), (2, None)]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[2], rows[3]], key=str)
+
+
+def test_columns_of_the_caller_stay_as_they_are(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet").limit(50)
+    clashing = docs.selectExpr("*", "-1.5 as perplexity", "'mine' as accepted", "doc_id as perplexity_limit", "1 as doc")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        found = stage(spark, clashing, small)
+        assert found.columns == clashing.columns
+        assert found.where("perplexity <> -1.5 or accepted <> 'mine' or perplexity_limit <> doc_id").count() == 0
+        assert found.count() > 0
+
+
+def test_stages_take_missing_texts_and_empty_tables(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    odd = spark.createDataFrame([(None, None, None, None, None), (5, None, "en", None, 0), (5, "", None, "web", 0)], docs.schema)
+    for rows in (odd, docs.limit(0)):
+        for _, stage in corpus_pipeline.STAGES:
+            assert stage(spark, rows, small).count() <= 9
