@@ -1,7 +1,9 @@
 """A corpus from raw documents to token ids: filter, de-duplicate, mix and encode.
 
-Each stage takes the documents that the stage before it kept and returns the same columns;
-the last one returns token ids. A stage's result is stored and read back before the next.
+Each stage takes the documents that the stage before it kept and returns the same columns with
+the same values, whatever their names; the last one returns token ids. Null texts count as
+empty, and an empty table gives an empty one. A stage's result is stored and read back before
+the next.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ from tessera.sources.tables import read_table
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose perplexity under trusted text is within the limit of their language."""
-    judged = quality.judge_quality(docs, read_table(spark, folder, "labels"))
-    return judged.where("accepted").select(docs.columns)
+    held = docs.select("doc_id", "text", "lang", F.struct("*").alias("doc"))
+    return quality.judge_quality(held, read_table(spark, folder, "labels")).where("accepted").select("doc.*")
 
 
 def keep_one_of_equal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,7 +40,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Piece ids of every document that is left."""
+    """Piece ids of every document that is left; copies of a document are cut differently."""
     return pieces.encode_pieces(docs)
 
 
