@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import itertools
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm.quality import judge_quality, kneser_ney, lesson, mark_repeats
+from tessera.llm.quality import PRIOR, build_models, count_grams, judge_quality, lesson, mark_repeats
 
 
 def plain_kneser_ney(counts, context, symbol, size):
@@ -34,14 +34,39 @@ def plain_kneser_ney(counts, context, symbol, size):
     return (c - discount(c) + below * sum(map(discount, here.values()))) / total
 
 
-def test_probabilities_equal_the_plain_recursion():
+def test_perplexities_equal_the_plain_recursion(spark):
+    # made-up texts; the last two have unseen characters, one above U+FFFF
     draw = np.random.default_rng(1)
-    counts = draw.poisson(0.9, (4, 4, 4)) * draw.integers(0, 2, (4, 4, 1))
-    table = kneser_ney(counts)
-    assert np.allclose(table.sum(axis=-1), 1)
-    grams = {tuple(map(int, g)): int(counts[tuple(g)]) for g in np.argwhere(counts)}
-    for *context, symbol in itertools.product(range(4), repeat=3):
-        assert table[*context, symbol] == pytest.approx(plain_kneser_ney(grams, tuple(context), symbol, 4))
+    texts = ["".join(draw.choice(list("ab cé水"), 40, p=[0.3, 0.2, 0.2, 0.1, 0.1, 0.1])) for _ in range(8)]
+    counts = Counter()
+    for text in map(lesson, texts):
+        padded = "   " + text
+        counts.update(tuple(padded[i : i + 4]) for i in range(len(text)))
+    size = len({g[-1] for g in counts}) + 1
+    bits = lambda g: -math.log2(plain_kneser_ney(counts, g[:3], g[3], size))
+    average = sum(n * bits(g) for g, n in counts.items()) / sum(counts.values())
+    model = build_models(count_grams(spark.createDataFrame([("x", t) for t in texts], "lang string, text string")))["x"]
+    assert model.average == pytest.approx(average, rel=1e-5)
+    for text in [*texts[:2], "", "abba cab", "c𝒳é 水水", "zzz"]:
+        padded = "   " + mark_repeats(text)
+        total = sum(bits(tuple(padded[i : i + 4])) for i in range(len(padded) - 3))
+        assert model.perplexity(text) == pytest.approx(2 ** ((total + PRIOR * average) / (len(padded) - 3 + PRIOR)), rel=1e-5)
+
+
+def test_scrambled_text_in_a_large_alphabet_is_rejected(spark):
+    # made-up words of 600 Chinese characters; bad texts have the same characters in any order
+    draw = np.random.default_rng(2)
+    letters = np.array([chr(0x4E00 + i) for i in range(600)])
+    words = ["".join(draw.choice(letters, n)) for n in draw.integers(2, 4, 1500)]
+    good = ["".join(draw.choice(words, 150)) for _ in range(600)]
+    bad = ["".join(draw.permutation(list(t))) for t in good[:200]]
+    rows = [(i, t, "zh") for i, t in enumerate(good + bad)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    # labels of a quarter of the good texts are kept aside
+    labels = docs.where("doc_id between 150 and 599").select("doc_id", F.lit(1).alias("quality"))
+    judged = judge_quality(docs, labels).collect()
+    assert np.mean([r.accepted for r in judged if r.doc_id < 150]) > 0.95
+    assert np.mean([r.accepted for r in judged if r.doc_id >= 600]) < 0.05
 
 
 def test_repeated_words_are_marked():
