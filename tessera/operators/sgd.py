@@ -26,19 +26,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.context import materialize, ship_package
-from tessera.operators.examples import sparse_entries
+from tessera.functions.logistic import residuals
 from tessera.operators.model import full_batch_delta
 from tessera.sources import snapshots
 
 ROWS_PER_TASK = 20_000
 """Upper bound on the drawn rows one task replays in a synchronous chunk."""
 
-
-def residuals(y: np.ndarray, margin: np.ndarray) -> np.ndarray:
-    """-y / (1 + exp(y * margin)) without overflow."""
-    z = y * margin
-    e = np.exp(-np.abs(z))
-    return np.where(z >= 0, -y * e / (1.0 + e), -y / (1.0 + e))
+ENTRIES_PER_TASK = 10_000_000
+"""Upper bound on the rows and entries one task replays where steps are cut by their size."""
 
 
 def replay_steps(
