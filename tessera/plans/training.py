@@ -9,6 +9,8 @@ evaluation to the error log and writes the final model.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tessera.operators import evaluation as ev
 from tessera.operators import examples as ex
 from tessera.operators import schedule as sc
 from tessera.operators import sgd
-from tessera.operators.model import full_batch_delta, scatter_update
+from tessera.operators.blocks import descend
 from tessera.sources import snapshots, textlog
 from tessera.plans.learning import load_split, store_rows, zero_model
 from tessera.plans.schedules import TRAIN_CTE
@@ -367,11 +369,10 @@ def full_batch_training(
     train = store_rows(load_split(spark, base, "train"), f"{folder}/train")
     lr = rate / max(1, train.count())
     done = max(snapshots.committed_versions(spark, store), default=0)
-    model = snapshots.read_version(spark, store, done) if done else materialize(zero_model(train), f"{folder}/zeros")
-    for step in range(done + 1, steps + 1):
-        delta = full_batch_delta(ex.sparse_entries(train), model, lr)
-        snapshots.write_version(scatter_update(model, delta), store, step)
-        model = snapshots.read_version(spark, store, step)
+    model = snapshots.read_version(spark, store, done) if done else zero_model(train)
+    work = f"{folder}/models/{uuid.uuid4().hex}"
+    for step, model in descend(train, {"weight": lr}, work, steps, done, model if done else None):
+        snapshots.write_version(model, store, step)
         if step == stop_after:
             return model
     model.write.mode("overwrite").parquet(f"{folder}/final_model")
