@@ -174,10 +174,10 @@ def distributed_step(
     return model.join(changed, "feature", "full").select("feature", F.coalesce("new", "weight").alias("weight"))
 
 
-def row_budget_chunks(counts: dict[int, int], budget: int = ROWS_PER_TASK) -> list[tuple[int, int, bool]]:
-    """Cut steps, in order, into ``(first, last, replay)`` runs of at most ``budget`` rows.
+def row_budget_chunks(counts: dict[int, int], budget: int = ENTRIES_PER_TASK) -> list[tuple[int, int, bool]]:
+    """Cut steps, in order, into ``(first, last, replay)`` runs of at most ``budget``.
 
-    A step with more rows than ``budget`` forms a run of its own with ``replay`` false: it
+    ``counts`` gives the size of each step, its rows and entries. A larger step than ``budget`` forms a run of its own with ``replay`` false: it
     is applied as a distributed step instead of being replayed in one task.
     """
     runs: list[tuple[int, int, bool]] = []

@@ -11,8 +11,8 @@ the features it touched; the model at an hour has every feature's newest weight
 The result depends neither on the order in which rows are read nor on their files, and a
 replayed micro-batch writes the same versions again.
 
-Hours of few rows are replayed together in one task, up to a bounded number of rows; an
-hour with more rows is applied as a distributed step.
+Hours are replayed together in one task, up to a bounded number of entries; an hour with more
+of them is applied as a distributed step.
 """
 
 from __future__ import annotations
@@ -44,7 +44,8 @@ def _apply_from(spark: SparkSession, folder: str, first: int, lr: float) -> None
     scratch = f"{folder}/work/{uuid.uuid4().hex}"
     staged = spark.read.parquet(f"{folder}/pending").filter(F.col("hour") >= first)
     rows = staged.select(F.col("hour").cast("bigint").alias("step"), "example_id", "y", "index", "value")
-    counts = {int(r["step"]): int(r["n"]) for r in rows.groupBy("step").agg(F.count("*").alias("n")).collect()}
+    size = F.sum(F.size("index") + 1).alias("n")
+    counts = {int(r["step"]): int(r["n"]) for r in rows.groupBy("step").agg(size).collect()}
     model = materialize(model_at_hour(spark, folder, first - 1), f"{scratch}/before")
     for start, end, replay in sgd.row_budget_chunks(counts):
         part = rows.filter((F.col("step") >= start) & (F.col("step") <= end))
@@ -84,7 +85,8 @@ def stage_batch(batch: DataFrame, batch_id: int, file_shards: DataFrame, folder:
     if earlier is not None:
         # copies of an example arrive in the same hour, so only equal hours are compared
         train = train.join(earlier.select("example_id", "hour"), ["example_id", "hour"], "left_anti")
-    train.write.mode("overwrite").partitionBy("hour").parquet(f"{folder}/pending/batch_id={batch_id}")
+    # few files per hour, and more than one task for an hour that holds most rows
+    train.hint("rebalance", "hour").write.mode("overwrite").partitionBy("hour").parquet(f"{folder}/pending/batch_id={batch_id}")
     new = _staged_before(spark, folder, batch_id + 1)
     first = new and new.filter(F.col("batch_id") == batch_id).agg(F.min("hour")).first()[0]
     if first is not None:

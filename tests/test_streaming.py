@@ -129,3 +129,8 @@ def test_stream_query_matches_hourly_descent(spark, data_root, duck):
     base = f"{data_root}/sf0.001"
     streamed = {r.feature: r.weight for r in S.stream_sgd_training(spark, base).collect()}
     _same_model(streamed, _hourly_descent(_training_rows(duck, base), 0.1))
+
+
+def test_hours_share_a_task_by_their_entries():
+    hours = {h: 500_000 for h in range(30)} | {30: 20_000_000}
+    assert sgd.row_budget_chunks(hours) == [(0, 19, True), (20, 29, True), (30, 30, False)]
