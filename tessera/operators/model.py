@@ -38,37 +38,43 @@ def model_at(weights: DataFrame, version: int | None = None) -> DataFrame:
     )
 
 
-def gather_weights(entries: DataFrame, model: DataFrame, init: Column | None = None) -> DataFrame:
+def gather_weights(weighed: DataFrame) -> DataFrame:
     """Entries with a feature, each with the model weight of that feature.
 
-    A feature missing from the model takes ``init`` (a column expression of ``feature``),
-    0 by default. Repeated features within an example each get the weight.
+    ``weighed`` are examples with their ``weights``. Repeated features within an example each
+    get the weight.
     """
-    default = F.lit(0.0) if init is None else init
+    entries = F.arrays_zip(F.col("index").alias("feature"), F.col("value").alias("x"), F.col("weights").alias("weight"))
     return (
-        entries.filter(F.col("feature").isNotNull())
-        .join(model, "feature", "left")
-        .select(
-            "example_id",
-            "pos",
-            "feature",
-            "x",
-            F.coalesce(F.col("weight"), default).alias("weight"),
-        )
+        weighed.select("example_id", F.posexplode(entries).alias("pos", "entry"))
+        .filter(F.col("entry.feature").isNotNull())
+        .select("example_id", "pos", "entry.feature", F.col("entry.x").cast("double").alias("x"), "entry.weight")
     )
 
 
-def example_margins(entries: DataFrame, model: DataFrame, init: Column | None = None) -> DataFrame:
-    """``(example_id, y, margin)``: the sparse dot product, 0 for an empty example.
+def _add_up(products: Column) -> Column:
+    """The sum of an array; null elements count as 0."""
+    return F.aggregate(products, F.lit(0.0), lambda total, p: total + F.coalesce(p, F.lit(0.0)))
+
+
+def score_examples(examples: DataFrame, model: DataFrame, init: Column | None = None) -> DataFrame:
+    """``examples`` with ``y``, ``weights`` and ``margin``: the sparse dot product, 0 for an empty example.
 
     A feature missing from ``model`` weighs ``init`` (0 by default).
     """
-    weight = F.col("weight") if init is None else F.coalesce(F.col("weight"), init)
-    return (
-        entries.join(model, "feature", "left")
-        .groupBy("example_id", "y")
-        .agg((F.coalesce(F.sum(weight * F.col("x")), F.lit(0.0)) + F.lit(0.0)).alias("margin"))
+    products = F.zip_with("weights", "value", lambda w, x: w * x.cast("double"))
+    y = F.col("label").cast("double").alias("y")
+    return weigh_examples(examples, model, init).select("*", y, _add_up(products).alias("margin"))
+
+
+def example_margins(entries: DataFrame, model: DataFrame, init: Column | None = None) -> DataFrame:
+    """``(example_id, y, margin)`` of examples given entry by entry, which are gathered first."""
+    entry = F.when(F.col("feature").isNotNull(), F.struct("feature", "x"))
+    gathered = entries.groupBy("example_id", "y").agg(F.collect_list(entry).alias("entry"))
+    examples = gathered.select(
+        "example_id", F.col("y").alias("label"), F.col("entry.feature").alias("index"), F.col("entry.x").alias("value")
     )
+    return score_examples(examples, model, init).select("example_id", "y", "margin")
 
 
 def with_residual(margins: DataFrame) -> DataFrame:
@@ -76,16 +82,17 @@ def with_residual(margins: DataFrame) -> DataFrame:
     return margins.withColumn("residual", residual_expr(F.col("y"), F.col("margin")))
 
 
-def entry_gradients(entries: DataFrame, residuals: DataFrame, lr: float) -> DataFrame:
+def entry_gradients(residuals: DataFrame, lr: float) -> DataFrame:
     """``(example_id, pos, feature, delta = lr * residual * x)`` for every entry with a feature."""
+    entries = F.arrays_zip(F.col("index").alias("feature"), F.col("value").alias("x"))
     return (
-        entries.filter(F.col("feature").isNotNull())
-        .join(residuals.select("example_id", "residual"), "example_id")
+        residuals.select("example_id", "residual", F.posexplode(entries).alias("pos", "entry"))
+        .filter(F.col("entry.feature").isNotNull())
         .select(
             "example_id",
             "pos",
-            "feature",
-            (F.lit(lr) * F.col("residual") * F.col("x")).alias("delta"),
+            "entry.feature",
+            (F.lit(lr) * F.col("residual") * F.col("entry.x").cast("double")).alias("delta"),
         )
     )
 
@@ -132,36 +139,14 @@ def error_count(preds: DataFrame) -> DataFrame:
     )
 
 
-def active_norm(entries: DataFrame, model: DataFrame) -> DataFrame:
+def active_norm(weighed: DataFrame) -> DataFrame:
     """``(example_id, sq_norm)``: the sum of squared weights over an example's positions."""
-    return (
-        entries.join(model, "feature", "left")
-        .groupBy("example_id")
-        .agg(F.coalesce(F.sum(F.col("weight") * F.col("weight")), F.lit(0.0)).alias("sq_norm"))
-    )
+    return weighed.select("example_id", _add_up(F.transform("weights", lambda w: w * w)).alias("sq_norm"))
 
 
-def full_batch_delta(entries: DataFrame, model: DataFrame, lr: float, init: Column | None = None) -> DataFrame:
+def full_batch_delta(examples: DataFrame, model: DataFrame, lr: float, init: Column | None = None) -> DataFrame:
     """The summed update ``lr * sum(r * x)`` per feature of one full-batch step.
 
-    Each example is scored once under ``model``; its entries travel with it as a list, so
-    the residual needs no second join back onto the entries.
+    Each example is scored once under ``model``, and a block of them returns one sum per feature.
     """
-    default = F.lit(0.0) if init is None else init
-    scored = (
-        entries.join(model, "feature", "left")
-        .withColumn("weight", F.when(F.col("feature").isNotNull(), F.coalesce("weight", default)))
-        .groupBy("example_id", "y")
-        .agg(
-            F.coalesce(F.sum(F.col("weight") * F.col("x")), F.lit(0.0)).alias("margin"),
-            F.collect_list(
-                F.when(F.col("feature").isNotNull(), F.struct("feature", "x"))
-            ).alias("entries"),
-        )
-    )
-    return (
-        with_residual(scored)
-        .select("residual", F.explode("entries").alias("e"))
-        .groupBy(F.col("e.feature").alias("feature"))
-        .agg(F.sum(F.lit(lr) * F.col("residual") * F.col("e.x")).alias("delta"))
-    )
+    return sum_gradients(examples, model, init).select("feature", (F.lit(lr) * F.col("gradient")).alias("delta"))

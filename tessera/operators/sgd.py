@@ -156,10 +156,8 @@ def distributed_update(
     Scores every row, keyed uniquely by ``key``, on ``model`` and subtracts the summed
     update, all as Spark joins and aggregations.
     """
-    entries = sparse_entries(
-        rows.select(F.col(key).alias("example_id"), F.col("y").alias("label"), "index", "value")
-    )
-    delta = full_batch_delta(entries, model, lr, init)
+    examples = rows.select(F.col(key).alias("example_id"), F.col("y").alias("label"), "index", "value")
+    delta = full_batch_delta(examples, model, lr, init)
     default = F.lit(0.0) if init is None else init
     return delta.join(model, "feature", "left").select(
         "feature", (F.coalesce("weight", default) - F.col("delta")).alias("weight")

@@ -9,8 +9,7 @@ from tessera import NUM_FEATURES
 from tessera.context import materialize, run_dir
 from tessera.functions.logistic import sigmoid
 from tessera.operators import ingest as ing
-from tessera.operators.examples import sparse_entries
-from tessera.operators.model import example_margins, sign_prediction
+from tessera.operators.model import score_examples, sign_prediction
 from tessera.plans.learning import load_model
 from tessera.sources.frames import decode_frames
 from tessera.sources.record_scan import numbered_records, scan_files
@@ -72,7 +71,7 @@ def feed_scoring(
 
     frame = F.struct(*ing.KEY).alias("example_id")
     rows = checked.filter("reason is null").select(frame, F.lit(1).alias("label"), "index", "value")
-    margins = example_margins(sparse_entries(rows), load_model(spark, base, version))
+    margins = score_examples(rows, load_model(spark, base, version))
     scored = margins.select(
         "example_id.*", "margin", sigmoid(F.col("margin")).alias("probability"), sign_prediction(F.col("margin")).alias("prediction")
     )

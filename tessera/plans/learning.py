@@ -66,16 +66,22 @@ def sparse_entries(spark: SparkSession, base: str) -> DataFrame:
     return ex.sparse_entries(load_valid(spark, base))
 
 
+def _scored_columns(examples: DataFrame) -> DataFrame:
+    return examples.select("example_id", "label", "index", "value")
+
+
+def _margins(spark: SparkSession, base: str, version: int | None) -> DataFrame:
+    return md.score_examples(_scored_columns(load_valid(spark, base)), load_model(spark, base, version))
+
+
 def gather_weights(spark: SparkSession, base: str, version: int | None = None) -> DataFrame:
     """Every entry of the valid examples with its weight in ``version`` (default latest)."""
-    entries = ex.sparse_entries(load_valid(spark, base))
-    return md.gather_weights(entries, load_model(spark, base, version))
+    return md.gather_weights(weigh_examples(_scored_columns(load_valid(spark, base)), load_model(spark, base, version)))
 
 
 def example_margin(spark: SparkSession, base: str, version: int | None = None) -> DataFrame:
     """``(example_id, y, margin)`` of every valid example under one snapshot."""
-    entries = ex.sparse_entries(load_valid(spark, base))
-    return md.example_margins(entries, load_model(spark, base, version))
+    return _margins(spark, base, version).select("example_id", "y", "margin")
 
 
 def logistic_residual(spark: SparkSession, base: str, version: int | None = None) -> DataFrame:
@@ -87,14 +93,11 @@ def example_gradient(
     spark: SparkSession, base: str, version: int | None = None, lr: float = 0.01
 ) -> DataFrame:
     """``lr * residual * x`` per entry of the valid examples."""
-    entries = ex.sparse_entries(load_valid(spark, base))
-    residuals = md.with_residual(md.example_margins(entries, load_model(spark, base, version)))
-    return md.entry_gradients(entries, residuals, lr)
+    return md.entry_gradients(md.with_residual(_margins(spark, base, version)), lr)
 
 
 def _training_delta(spark: SparkSession, base: str, version: int | None, lr: float) -> DataFrame:
-    entries = ex.sparse_entries(load_split(spark, base, "train"))
-    return md.full_batch_delta(entries, load_model(spark, base, version), lr)
+    return md.full_batch_delta(load_split(spark, base, "train"), load_model(spark, base, version), lr)
 
 
 def feature_gradient(
@@ -114,14 +117,13 @@ def scatter_update(
 
 def active_norm(spark: SparkSession, base: str, version: int | None = None) -> DataFrame:
     """Squared norm of the weights each valid example touches."""
-    entries = ex.sparse_entries(load_valid(spark, base))
-    return md.active_norm(entries, load_model(spark, base, version))
+    return md.active_norm(weigh_examples(_scored_columns(load_valid(spark, base)), load_model(spark, base, version)))
 
 
 def predict_holdout(spark: SparkSession, base: str, version: int | None = None) -> DataFrame:
     """Sign predictions of one snapshot on every holdout example."""
     holdout = load_split(spark, base, "holdout")
-    margins = md.example_margins(ex.sparse_entries(holdout), load_model(spark, base, version))
+    margins = md.score_examples(_scored_columns(holdout), load_model(spark, base, version))
     return md.predictions(holdout, margins).select(
         "example_id", "label", "margin", "prediction", "correct"
     )
@@ -137,9 +139,9 @@ def one_step_holdout_errors(spark: SparkSession, base: str, lr: float = 0.1) ->
     folder = run_dir(spark, "one_step_holdout_errors")
     train, holdout = load_split(spark, base, "train"), load_split(spark, base, "holdout")
     empty_model = spark.createDataFrame([], "feature bigint, weight double")
-    delta = md.full_batch_delta(ex.sparse_entries(train), empty_model, lr)
+    delta = md.full_batch_delta(train, empty_model, lr)
     model = materialize(md.scatter_update(empty_model, delta), f"{folder}/model")
-    margins = md.example_margins(ex.sparse_entries(holdout), model)
+    margins = md.score_examples(_scored_columns(holdout), model)
     right = md.sign_prediction(F.col("margin")).cast("double") == F.col("y")
     scored = margins.agg(F.count("*").alias("n_test"), F.count_if(~right).alias("errors"))
     counted = train.agg(F.count("*").alias("n_train"))
