@@ -152,7 +152,8 @@ def pagerank(
 
     Parallel edges count with their multiplicity. The rank of people without outgoing
     relations is spread evenly over everyone. Each iteration is written out, so the plan
-    of iteration k does not carry the lineage of the earlier ones.
+    of iteration k does not carry the lineage of the earlier ones. Ranks are joined by
+    shuffles: broadcast anew in every iteration, they would all pass through the driver.
     """
     links = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("m"))
     out = links.groupBy("src").agg(F.sum("m").alias("out"))
@@ -171,10 +172,10 @@ def pagerank(
         # Rank held by people without outgoing relations, as a scalar subquery of this
         # iteration's plan rather than a separate job read back by the driver.
         dangling = ranks.filter(F.col("out").isNull()).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        sent = keyed_lookup(links, ranks.select("id", F.col("rank").alias("r")), "src", "id", hot=hubs)
+        sent = keyed_lookup(links, ranks.select("id", F.col("rank").alias("r")).hint("merge"), "src", "id", hot=hubs)
         received = sent.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("r") * F.col("share")).alias("inflow"))
         base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dangling
-        updated = ranks.select("id", "out").join(received, "id", "left").select(
+        updated = ranks.select("id", "out").hint("merge").join(received.hint("merge"), "id", "left").select(
             "id", "out", (base + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")
         )
         ranks = materialize(updated, f"{work}/rank={it}")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.context import run_dir
+from tessera.context import materialize, run_dir
 from tessera.operators import graph as gr
 from tessera.plans import graph as G
 
@@ -74,3 +74,19 @@ def test_pagerank_of_a_small_graph(spark):
         rank = {1: base, 2: base + 0.85 * rank[1] * 2 / 3, 3: base + 0.85 * (rank[1] / 3 + rank[2])}
     found = gr.pagerank(people, edges, run_dir(spark, "pagerank-test"), 0.85, 4).collect()
     assert {r.id: r["rank"] for r in found} == pytest.approx(rank)
+
+
+def test_pagerank_never_broadcasts_its_ranks(spark, monkeypatch):
+    people = spark.createDataFrame([(i, "n", "r") for i in range(4)], "id bigint, name string, role string")
+    edges = spark.createDataFrame([(0, 1), (1, 2), (2, 0), (0, 3)], "src bigint, dst bigint")
+    plans = []
+
+    def keep_plan(df, path, mode="overwrite"):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df, path, mode)
+
+    monkeypatch.setattr(gr, "materialize", keep_plan)
+    folder = run_dir(spark, "test_pagerank")
+    ranks = gr.pagerank(people, edges, folder, iterations=2).collect()
+    assert abs(sum(r["rank"] for r in ranks) - 1.0) < 1e-12
+    assert all(p.count("strategy=merge") >= 3 for p in plans[-2:])
