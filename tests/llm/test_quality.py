@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.context import materialize
+from tessera.llm import quality
 from tessera.llm.quality import PRIOR, build_models, count_grams, judge_quality, lesson, mark_repeats
 
 
@@ -84,6 +86,25 @@ def test_held_out_labels(spark, data_root):
     assert kept[1] > 0.99 and kept[0] < 0.05
 
 
+def test_limits_shuffle_no_texts(spark, monkeypatch):
+    plans = []
+
+    def keep(df, path):
+        if {"model", "p"} <= set(df.columns):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, path)
+
+    monkeypatch.setattr(quality, "materialize", keep)
+    docs = spark.range(40).selectExpr("id as doc_id", "concat('some words ', id) as text", "'en' as lang")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert judge_quality(docs, docs.selectExpr("doc_id", "1 as quality")).count() == 40
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
 def test_odd_rows_and_missing_labels(spark, small):
     # made-up texts: missing, empty, unknown language, characters outside every alphabet
     rows = [(None, None, None), (1, "", "en"), (2, "𝒳𝒳𝒳 \ud83d", "xx"), (3, "a" * 200_000, None)]
