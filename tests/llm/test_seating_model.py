@@ -6,12 +6,15 @@ import math
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from tessera.context import checkpoint_root
 from tessera.llm.seating_model import Seats, Totals, score_texts, seat
 
 
@@ -75,6 +78,51 @@ def test_rare_words_are_contexts(spark):
     assert sum(r.score for r in held) > 0.75 * sum(r.base_score for r in held)
 
 
+def test_stores_less_than_the_texts(spark):
+    # made-up texts of words as unevenly frequent as in real ones
+    draw = np.random.default_rng(9)
+    texts = [" ".join(f"word{k}" for k in draw.zipf(1.3, 1000)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    folder = Path(urlparse(checkpoint_root(spark)).path) / "tessera/seating-model"
+    before = set(folder.glob("*"))
+    assert score_texts(docs).count() == len(texts)
+    (run,) = set(folder.glob("*")) - before
+    assert sum(f.stat().st_size for f in run.rglob("*.parquet")) < 0.8 * sum(map(len, texts))
+
+
+@pytest.mark.parametrize("shard_tokens", [3_000_000, 300])
+def test_score_of_pairs_seen_once(spark, shard_tokens):
+    # made-up texts without a repeated pair, so that each pair has one table in every sample
+    held = [i for i in range(400) if zlib.crc32(str(i).encode()) % 7 == 2]
+    learned = [i for i in range(400) if i not in held][:40]
+    texts = {i: [f"first{n}", *(f"w{n * k % 41}" for k in range(1, 41)), f"last{n}"] for n, i in enumerate(learned, 1)}
+    seen, rows = set(), {}
+    for i, words in texts.items():
+        rows[i] = [w for k, w in enumerate(words) if k in (0, len(words) - 1) or (words[k - 1], w) not in seen]
+        pairs = list(zip([None, *rows[i]], [*rows[i], None]))
+        if len(set(pairs)) < len(pairs) or seen & set(pairs):
+            del rows[i]
+            continue
+        seen |= set(pairs)
+    assert len(rows) > 20
+    uses = Counter(w for _, w in seen)
+    once, twice = (sum(n == k for n in uses.values()) for k in (1, 2))
+    d, total, dishes = min(0.95, max(0.1, once / (once + 2 * twice))), len(seen), len(uses)
+
+    def plain(words):
+        out = 0.0
+        for u, w in zip([None, *words], [*words, None]):
+            parent = (uses[w] - d if w in uses else 1 + d * dishes) / (1 + total)
+            own = (1 - d) / (1 + uses[u]) if (u, w) in seen else 0.0
+            out += math.log10(own + parent * ((1 + d * uses[u]) / (1 + uses[u]) if u in uses else 1.0))
+        return out
+
+    rows |= {held[0]: ["first1", "w5", "new", "w7"], held[1]: []}
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows.items()], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in score_texts(docs, shard_tokens=shard_tokens).collect()}
+    assert found == pytest.approx({i: plain(w) for i, w in rows.items()}, rel=1e-5)
+
+
 def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
